@@ -34,7 +34,7 @@ def typed_receipts(raw: DataFrame) -> DataFrame:
         F.trim("donor_id").alias("donor_id"),
         "donor_name", "donor_kind",
         parse_amount(F.col("amount_text")).alias("amount"),
-        "description", "filed_at",
+        "description", "filed_at", "amount_text",
         receipt_reason(F.col("donor_id"), F.col("recipient_id"),
                        F.col("amount_text")).alias("reason"))
 
