@@ -11,6 +11,7 @@ lets a stopped job resume from its last completed round.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +19,18 @@ from netstats.session import ensure_checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once and cut its lineage.
+
+    The rows are written as Parquet into a new folder of the shared checkpoint
+    folder and read back. Compared with ``DataFrame.checkpoint`` this runs the
+    plan once instead of twice (count, then write) and stores the state
+    columnar and compressed; it is just as reliable, since the files live in
+    the shared folder and survive the loss of any executor.
+    """
+    root = ensure_checkpoint_dir(df.sparkSession)
+    path = os.path.join(root, "netstats-state", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class RoundStore:
