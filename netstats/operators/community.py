@@ -22,24 +22,27 @@ def label_propagation(g: Graph, max_iter: int = 20, store: RoundStore | None = N
     """
     store = store or RoundStore()
     k = g.k
-    edges = materialize(g.edges.select(*k, "src", "dst"))
-    labels = materialize(g.ids().withColumn("label", F.col("id")))
-    for index in range(1, max_iter + 1):
-        to_dst = edges.join(labels.select(*k, F.col("id").alias("src"), "label"), [*k, "src"]) \
-            .select(*k, F.col("dst").alias("id"), "label")
-        to_src = edges.join(labels.select(*k, F.col("id").alias("dst"), "label"), [*k, "dst"]) \
-            .select(*k, F.col("src").alias("id"), "label")
-        tally = (to_dst.unionByName(to_src).groupBy(*k, "id", "label")
-                 .agg(F.count(F.lit(1)).alias("votes")))
+    # Every directed edge sends one vote each way: list both directions once.
+    votes_to = materialize(
+        g.edges.select(*k, F.col("src").alias("voter"), F.col("dst").alias("id"))
+        .unionByName(g.edges.select(*k, F.col("dst").alias("voter"), F.col("src").alias("id"))))
+    resumed = store.resume(g.vertices.sparkSession)
+    if resumed:
+        start, labels = resumed
+    else:
+        start, labels = 0, materialize(g.ids().withColumn("label", F.col("id")))
+    for index in range(start + 1, max_iter + 1):
+        tally = (votes_to.join(labels.select(*k, F.col("id").alias("voter"), "label"),
+                               [*k, "voter"])
+                 .groupBy(*k, "id", "label").agg(F.count(F.lit(1)).alias("votes")))
         best = tally.groupBy(*k, "id").agg(
             F.min(F.struct((-F.col("votes")).alias("neg"), F.col("label"))).alias("b"))
         nxt = (labels.join(best, [*k, "id"], "left")
-               .select(*k, "id", F.coalesce(F.col("b.label"), F.col("label")).alias("label"),
-                       (F.col("b.label").isNotNull() & (F.col("b.label") != F.col("label")))
-                       .alias("changed")))
-        state = store.save(nxt, index)
-        labels = state.drop("changed")
-        if state.where(F.col("changed")).isEmpty():
+               .select(*k, "id", F.col("label").alias("old"),
+                       F.coalesce(F.col("b.label"), F.col("label")).alias("label")))
+        labels, changed = store.save(nxt, index, F.col("label") != F.col("old"),
+                                     [*k, "id", "label"])
+        if changed == 0:
             break
     return g.vertices.join(labels, [*k, "id"])
 

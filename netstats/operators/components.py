@@ -16,11 +16,7 @@ from pyspark.sql import functions as F
 
 from netstats.operators.degree import neighbor_pairs
 from netstats.operators.graph import Graph
-from netstats.operators.iterate import RoundStore, materialize
-
-
-def _has_change(state: DataFrame) -> bool:
-    return not state.where(F.col("changed")).isEmpty()
+from netstats.operators.iterate import RoundStore, materialize, materialize_counting
 
 
 def propagate_min(ids: DataFrame, links: DataFrame, keys: list[str],
@@ -31,12 +27,14 @@ def propagate_min(ids: DataFrame, links: DataFrame, keys: list[str],
     ``links`` holds ``(keys..., src, dst)``. A label moves along a link only
     between vertices of the same class when ``same`` is given. Returns
     ``(keys..., id, label)``; every label is the smallest id that reaches the
-    vertex (within its class).
+    vertex (within its class). Each round is one job: the number of changed
+    labels is counted while the round is written.
     """
     store = store or RoundStore()
+    spark = ids.sparkSession
     k = list(keys)
     extra = [same] if same else []
-    state = materialize(ids.select(*k, "id", *extra, F.col("id").alias("label")))
+    cols = [*k, "id", *extra, "label"]
     link_cols = [*k, "src", "dst"]
     if same:
         cls = ids.select(*k, "id", same)
@@ -46,7 +44,11 @@ def propagate_min(ids: DataFrame, links: DataFrame, keys: list[str],
                        [*k, "dst"])
                  .where(F.col("cs") == F.col("cd")).select(*link_cols))
     links = materialize(links.select(*link_cols))
-    index = 0
+    resumed = store.resume(spark)
+    if resumed:
+        index, state = resumed
+    else:
+        index, state = 0, materialize(ids.select(*k, "id", *extra, F.col("id").alias("label")))
     while True:
         index += 1
         incoming = (links.join(state.select(*k, F.col("id").alias("src"),
@@ -55,16 +57,15 @@ def propagate_min(ids: DataFrame, links: DataFrame, keys: list[str],
         stepped = (state.join(incoming, [*k, "id"], "left")
                    .select(*k, "id", *extra, F.col("label").alias("old"),
                            F.least("label", F.coalesce("l_in", "label")).alias("step")))
-        jump = stepped.select(*k, F.col("id").alias("step"), F.col("step").alias("step_of_step"))
-        jumped = (stepped.join(jump, [*k, "step"], "left")
-                  .select(*k, "id", *extra,
-                          F.least("step", F.coalesce("step_of_step", "step")).alias("label"),
-                          "old"))
-        state = store.save(jumped.withColumn("changed", F.col("label") != F.col("old"))
-                           .drop("old"), index)
-        if not _has_change(state):
+        # Pointer jump through the previous round's labels: the vertex named
+        # by the new label reaches this one, so its label does too.
+        previous = state.select(*k, F.col("id").alias("step"), F.col("label").alias("l_step"))
+        jumped = (stepped.join(previous, [*k, "step"], "left")
+                  .select(*k, "id", *extra, "old",
+                          F.least("step", F.coalesce("l_step", "step")).alias("label")))
+        state, changed = store.save(jumped, index, F.col("label") != F.col("old"), cols)
+        if changed == 0:
             return state.select(*k, "id", "label")
-        state = state.drop("changed")
 
 
 def weak_components(g: Graph, store: RoundStore | None = None) -> DataFrame:
@@ -84,40 +85,50 @@ def strong_components(g: Graph, store_folder: str | None = None) -> DataFrame:
     root is the smallest member, so components are named by their smallest id.
     """
     k = g.k
-    remaining = materialize(g.ids())
+    remaining, left = materialize_counting(g.ids(), F.lit(True))
     edges = materialize(g.edges.select(*k, "src", "dst"))
     found: list[DataFrame] = []
     outer = 0
-    while not remaining.isEmpty():
+    while left > 0:
         outer += 1
         # Trim: a vertex without an in-link or an out-link among the remaining
         # vertices lies on no cycle.
         has_in = edges.select(*k, F.col("dst").alias("id")).distinct()
         has_out = edges.select(*k, F.col("src").alias("id")).distinct()
-        core = materialize(remaining.join(has_in, [*k, "id"], "left_semi")
-                           .join(has_out, [*k, "id"], "left_semi"))
-        trimmed = remaining.join(core, [*k, "id"], "left_anti") \
-            .select(*k, "id", F.col("id").alias("component"))
-        found.append(materialize(trimmed))
+        flagged = (remaining
+                   .join(has_in.withColumn("i", F.lit(True)), [*k, "id"], "left")
+                   .join(has_out.withColumn("o", F.lit(True)), [*k, "id"], "left")
+                   .select(*k, "id", (F.col("i").isNotNull() & F.col("o").isNotNull())
+                           .alias("core")))
+        flagged, n_core = materialize_counting(flagged, F.col("core"))
+        found.append(flagged.where(~F.col("core"))
+                     .select(*k, "id", F.col("id").alias("component")))
+        if n_core == 0:
+            break
+        core = flagged.where(F.col("core")).select(*k, "id")
         core_edges = (edges.join(core.withColumnRenamed("id", "src"), [*k, "src"], "left_semi")
                       .join(core.withColumnRenamed("id", "dst"), [*k, "dst"], "left_semi"))
-        if core.isEmpty():
-            break
         sub = None if store_folder is None else f"{store_folder}/outer={outer:04d}"
         colour = propagate_min(core, core_edges, k,
                                RoundStore(None if sub is None else f"{sub}/forward"))
-        colour = materialize(colour.withColumnRenamed("label", "colour"))
+        colour = colour.withColumnRenamed("label", "colour")
         back_links = core_edges.select(*k, F.col("dst").alias("src"), F.col("src").alias("dst"))
         back = propagate_min(colour, back_links, k,
                              RoundStore(None if sub is None else f"{sub}/backward"), same="colour")
-        settled = materialize(
-            colour.join(back, [*k, "id"]).where(F.col("label") == F.col("colour"))
-            .select(*k, "id", F.col("colour").alias("component")))
-        found.append(settled)
-        remaining = materialize(core.join(settled, [*k, "id"], "left_anti"))
-        edges = materialize(
-            core_edges.join(remaining.withColumnRenamed("id", "src"), [*k, "src"], "left_semi")
-            .join(remaining.withColumnRenamed("id", "dst"), [*k, "dst"], "left_semi"))
+        # A vertex whose colour root is reachable from it lies in the root's
+        # component; the others stay for the next round.
+        marked, n_open = materialize_counting(
+            colour.join(back, [*k, "id"])
+            .select(*k, "id", F.col("colour").alias("component"),
+                    (F.col("label") == F.col("colour")).alias("settled")),
+            ~F.col("settled"))
+        found.append(marked.where(F.col("settled")).select(*k, "id", "component"))
+        remaining = marked.where(~F.col("settled")).select(*k, "id")
+        left = n_open
+        if left > 0:
+            edges = materialize(
+                core_edges.join(remaining.withColumnRenamed("id", "src"), [*k, "src"], "left_semi")
+                .join(remaining.withColumnRenamed("id", "dst"), [*k, "dst"], "left_semi"))
     if not found:
         return g.ids().withColumn("component", F.col("id"))
     result = found[0]

@@ -2,10 +2,11 @@
 
 Every round of a loop joins the previous round's result, so without a cut the
 plan (and the recomputation after a lost executor) would grow with the number
-of rounds. Each round's state is therefore written out reliably: either with
-``DataFrame.checkpoint`` into the session's shared checkpoint folder, or, when
-a caller names a state folder, as a Parquet table there. A state folder also
-lets a stopped job resume from its last completed round.
+of rounds. Each round's state is therefore written as Parquet into the shared
+checkpoint folder (``spark.checkpoint.dir``) and read back, or into a state
+folder the caller names, which also lets a stopped job resume from its last
+completed round. The convergence count of a round is gathered while the
+round is written (``DataFrame.observe``), so no extra job reads it back.
 """
 
 from __future__ import annotations
@@ -13,33 +14,60 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from netstats.session import ensure_checkpoint_dir
 
 
+def _state_path(df: DataFrame) -> str:
+    root = ensure_checkpoint_dir(df.sparkSession)
+    return os.path.join(root, "netstats-state", uuid.uuid4().hex)
+
+
+def write_counting(df: DataFrame, path: str, condition: Column | None = None,
+                   keep: list[str] | None = None) -> int | None:
+    """Write ``df`` (its ``keep`` columns) as Parquet; return how many rows met ``condition``."""
+    observation = None
+    if condition is not None:
+        observation = Observation()
+        df = df.observe(observation, F.count(F.when(condition, 1)).alias("n"))
+    if keep is not None:
+        df = df.select(*keep)
+    df.write.mode("overwrite").parquet(path)
+    return None if observation is None else int(observation.get["n"])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage.
 
     The rows are written as Parquet into a new folder of the shared checkpoint
     folder and read back. Compared with ``DataFrame.checkpoint`` this runs the
-    plan once instead of twice (count, then write) and stores the state
-    columnar and compressed; it is just as reliable, since the files live in
-    the shared folder and survive the loss of any executor.
+    plan once instead of twice (count, then write), stores the state columnar
+    and compressed, and gives the planner the true size of the state, so small
+    states are broadcast instead of shuffled. The files live in the shared
+    folder and survive the loss of any executor.
     """
-    root = ensure_checkpoint_dir(df.sparkSession)
-    path = os.path.join(root, "netstats-state", uuid.uuid4().hex)
-    df.write.parquet(path)
+    path = _state_path(df)
+    write_counting(df, path)
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_counting(df: DataFrame, condition: Column,
+                         keep: list[str] | None = None) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns how many rows met ``condition``."""
+    path = _state_path(df)
+    n = write_counting(df, path, condition, keep)
+    return df.sparkSession.read.parquet(path), n
+
+
 class RoundStore:
     """Saves the state of each round of one loop, optionally in a named folder.
 
-    Without a folder, each round is checkpointed. With a folder, round ``i`` is
-    written to ``<folder>/round=<i>`` and marked complete by Spark's success
-    file, so a later run of the same loop can resume from the newest complete
-    round instead of starting over.
+    Without a folder, each round goes to a new folder of the shared checkpoint
+    folder. With a folder, round ``i`` is written to ``<folder>/round=<i>`` and
+    marked complete by Spark's success file, so a later run of the same loop
+    can resume from the newest complete round instead of starting over.
     """
 
     def __init__(self, folder: str | None = None):
@@ -48,12 +76,14 @@ class RoundStore:
     def _path(self, index: int) -> str:
         return os.path.join(self.folder, f"round={index:05d}")
 
-    def save(self, df: DataFrame, index: int) -> DataFrame:
+    def save(self, df: DataFrame, index: int, condition: Column,
+             keep: list[str]) -> tuple[DataFrame, int]:
+        """Write round ``index``; return it and how many of its rows met ``condition``."""
         if self.folder is None:
-            return materialize(df)
+            return materialize_counting(df, condition, keep)
         path = self._path(index)
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.parquet(path)
+        n = write_counting(df, path, condition, keep)
+        return df.sparkSession.read.parquet(path), n
 
     def resume(self, spark) -> tuple[int, DataFrame] | None:
         """Newest complete round as ``(index, state)``, or None to start afresh."""
