@@ -30,7 +30,7 @@ def label_propagation(g: Graph, max_iter: int = 20, store: RoundStore | None = N
     if resumed:
         start, labels = resumed
     else:
-        start, labels = 0, materialize(g.ids().withColumn("label", F.col("id")))
+        start, labels = 0, g.ids().withColumn("label", F.col("id"))
     for index in range(start + 1, max_iter + 1):
         tally = (votes_to.join(labels.select(*k, F.col("id").alias("voter"), "label"),
                                [*k, "voter"])

@@ -48,7 +48,7 @@ def propagate_min(ids: DataFrame, links: DataFrame, keys: list[str],
     if resumed:
         index, state = resumed
     else:
-        index, state = 0, materialize(ids.select(*k, "id", *extra, F.col("id").alias("label")))
+        index, state = 0, ids.select(*k, "id", *extra, F.col("id").alias("label"))
     while True:
         index += 1
         incoming = (links.join(state.select(*k, F.col("id").alias("src"),

@@ -26,8 +26,9 @@ def _state_path(df: DataFrame) -> str:
 
 
 def write_counting(df: DataFrame, path: str, condition: Column | None = None,
-                   keep: list[str] | None = None) -> int | None:
-    """Write ``df`` (its ``keep`` columns) as Parquet; return how many rows met ``condition``."""
+                   keep: list[str] | None = None) -> tuple[DataFrame, int | None]:
+    """Write ``df`` (its ``keep`` columns) as Parquet and read it back with its
+    known schema (no footer scan); also return how many rows met ``condition``."""
     observation = None
     if condition is not None:
         observation = Observation()
@@ -35,7 +36,8 @@ def write_counting(df: DataFrame, path: str, condition: Column | None = None,
     if keep is not None:
         df = df.select(*keep)
     df.write.mode("overwrite").parquet(path)
-    return None if observation is None else int(observation.get["n"])
+    saved = df.sparkSession.read.schema(df.schema).parquet(path)
+    return saved, None if observation is None else int(observation.get["n"])
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,17 +50,13 @@ def materialize(df: DataFrame) -> DataFrame:
     states are broadcast instead of shuffled. The files live in the shared
     folder and survive the loss of any executor.
     """
-    path = _state_path(df)
-    write_counting(df, path)
-    return df.sparkSession.read.parquet(path)
+    return write_counting(df, _state_path(df))[0]
 
 
 def materialize_counting(df: DataFrame, condition: Column,
                          keep: list[str] | None = None) -> tuple[DataFrame, int]:
     """``materialize`` that also returns how many rows met ``condition``."""
-    path = _state_path(df)
-    n = write_counting(df, path, condition, keep)
-    return df.sparkSession.read.parquet(path), n
+    return write_counting(df, _state_path(df), condition, keep)
 
 
 class RoundStore:
@@ -81,9 +79,7 @@ class RoundStore:
         """Write round ``index``; return it and how many of its rows met ``condition``."""
         if self.folder is None:
             return materialize_counting(df, condition, keep)
-        path = self._path(index)
-        n = write_counting(df, path, condition, keep)
-        return df.sparkSession.read.parquet(path), n
+        return write_counting(df, self._path(index), condition, keep)
 
     def resume(self, spark) -> tuple[int, DataFrame] | None:
         """Newest complete round as ``(index, state)``, or None to start afresh."""
