@@ -51,7 +51,8 @@ def city_network_report(spark: SparkSession, folder: str, city: str = DEFAULT_CI
     """Raw tables in; the city's network tables and one-row summary written out."""
     output = output or scratch_folder(spark, "city_network_report")
     g = build_city_network(spark, folder, city, output)
-    summary = network_summary(g, n, seed).select(F.lit(city).alias("city"), *SUMMARY_COLUMNS)
+    summary = network_summary(g, n, seed, os.path.join(output, "_state")) \
+        .select(F.lit(city).alias("city"), *SUMMARY_COLUMNS)
     return _write(summary, output, "summary")
 
 
