@@ -159,3 +159,23 @@ def component_size_distribution(g: Graph, weak: DataFrame, strong: DataFrame) ->
             .select(*k, F.lit(kind).alias("kind"), "size", "n_components")
 
     return dist(weak, "weak").unionByName(dist(strong, "strong"))
+
+
+def connected_components(g: Graph) -> DataFrame:
+    """Weakly connected components (alias of ``weak_components``)."""
+    return weak_components(g)
+
+
+def strongly_connected_components(g: Graph) -> DataFrame:
+    """Strongly connected components (alias of ``strong_components``)."""
+    return strong_components(g)
+
+
+def largest_wcc(g: Graph) -> DataFrame:
+    """The biggest weak component and its share of the vertices."""
+    return largest_component(g, weak_components(g))
+
+
+def largest_scc(g: Graph) -> DataFrame:
+    """The biggest strong component and its share of the vertices."""
+    return largest_component(g, strong_components(g))
