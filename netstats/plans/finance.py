@@ -248,23 +248,39 @@ def amount_quantiles_by_party(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_donor_pairs(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
-                       min_shared: int = 2) -> DataFrame:
+                       min_shared: int = 2, block_size: int = 1024) -> DataFrame:
     """Pairs of a city's seeds funded by the same donors.
 
-    Donor lists are paired per donor, which is quadratic in the number of
-    seeds one donor funds; a donor funding d seeds contributes d(d−1)/2 rows,
-    and that count is the output's own weight. Each donor's pairs are spread
-    over partitions by the pair itself, so a hub donor does not land in one task.
+    Every donor contributes one row per pair of seeds it funds, with the two
+    amounts; rows are then summed per pair (partially, before the shuffle).
+    A donor funding d seeds is split into ceil(d / block_size) hash blocks of
+    its seeds, and each pair of blocks is its own join key, so a hub donor's
+    pairs are spread over many tasks instead of one. Donors with few seeds
+    keep one block and are not replicated.
     """
     from netstats.plans.network import candidate_vertices
     seeds = candidate_vertices(spark, folder, city).select("id")
     m = inputs.donation_edges(spark, folder).join(
         seeds.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    left = m.select(F.col("src"), F.col("dst").alias("a"), F.col("amount").alias("amt_a"))
-    right = m.select(F.col("src"), F.col("dst").alias("b"), F.col("amount").alias("amt_b"))
-    pairs = (left.join(right, "src").where(F.col("a") < F.col("b"))
-             .where((F.col("src") != F.col("a")) & (F.col("src") != F.col("b"))))
-    return (pairs.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n_shared"),
-        (F.sum("amt_a") + F.sum("amt_b")).cast(MONEY_SUM).alias("shared_amount"))
+    fan = m.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
+    blocked = (m.join(fan, "src")
+               .withColumn("n_blocks", F.greatest(F.lit(1),
+                                                  F.ceil(F.col("d") / F.lit(block_size))))
+               .withColumn("block", F.pmod(F.hash("dst"), F.col("n_blocks"))))
+    # Each row meets every block of its donor once: as the lower block on the
+    # left side and as the higher block on the right side.
+    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
+    left = blocked.select("src", F.col("dst").alias("a"), F.col("amount").alias("amt_a"),
+                          F.col("block").alias("lo"), other) \
+        .where(F.col("lo") <= F.col("other")).withColumnRenamed("other", "hi")
+    right = blocked.select("src", F.col("dst").alias("b"), F.col("amount").alias("amt_b"),
+                           F.col("block").alias("hi"), other) \
+        .where(F.col("other") <= F.col("hi")).withColumnRenamed("other", "lo")
+    pairs = (left.join(right, ["src", "lo", "hi"])
+             .where((F.col("lo") < F.col("hi")) | (F.col("a") < F.col("b")))
+             .select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"),
+                     (F.col("amt_a") + F.col("amt_b")).alias("amt"))
+             .where(F.col("x") != F.col("y")))
+    return (pairs.groupBy(F.col("x").alias("a"), F.col("y").alias("b")).agg(
+        F.count(F.lit(1)).alias("n_shared"), F.sum("amt").cast(MONEY_SUM).alias("shared_amount"))
         .where(F.col("n_shared") >= min_shared))

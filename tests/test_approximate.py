@@ -66,3 +66,12 @@ def test_approx_path_length_sampled(spark, data_root):
     assert abs(approx.n_pairs_estimate - exact.n_pairs) <= 0.25 * exact.n_pairs
     assert abs(approx.avg_path_length_estimate - exact.avg_path_length) <= \
         0.1 * exact.avg_path_length
+
+
+def test_shared_donor_pairs_blocks_match_single_block(spark, data_root):
+    """Splitting donors into many blocks gives the same pairs as one block per donor."""
+    from tests.reference import rows_of_spark
+    folder = os.path.join(data_root, "sf0.01")
+    whole = rows_of_spark(finance.shared_donor_pairs(spark, folder, block_size=1 << 30))
+    split = rows_of_spark(finance.shared_donor_pairs(spark, folder, block_size=3))
+    assert whole == split and whole
