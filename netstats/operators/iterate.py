@@ -59,6 +59,12 @@ def materialize_counting(df: DataFrame, condition: Column,
     return write_counting(df, _state_path(df), condition, keep)
 
 
+def _remove(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 class RoundStore:
     """Saves the state of each round of one loop, optionally in a named folder.
 
@@ -66,10 +72,17 @@ class RoundStore:
     folder. With a folder, round ``i`` is written to ``<folder>/round=<i>`` and
     marked complete by Spark's success file, so a later run of the same loop
     can resume from the newest complete round instead of starting over.
+
+    A round's state is only read by the next round, so once round ``i`` is
+    written the store deletes round ``i - 1`` if this store wrote it; storage
+    stays at two rounds however long the loop runs. ``keep_history`` keeps
+    every round, for callers that read earlier rounds afterwards.
     """
 
-    def __init__(self, folder: str | None = None):
+    def __init__(self, folder: str | None = None, keep_history: bool = False):
         self.folder = folder
+        self.keep_history = keep_history
+        self._written: str | None = None
 
     def _path(self, index: int) -> str:
         return os.path.join(self.folder, f"round={index:05d}")
@@ -77,9 +90,12 @@ class RoundStore:
     def save(self, df: DataFrame, index: int, condition: Column,
              keep: list[str]) -> tuple[DataFrame, int]:
         """Write round ``index``; return it and how many of its rows met ``condition``."""
-        if self.folder is None:
-            return materialize_counting(df, condition, keep)
-        return write_counting(df, self._path(index), condition, keep)
+        path = _state_path(df) if self.folder is None else self._path(index)
+        saved, n = write_counting(df, path, condition, keep)
+        if self._written is not None and not self.keep_history:
+            _remove(df.sparkSession, self._written)
+        self._written = path
+        return saved, n
 
     def resume(self, spark) -> tuple[int, DataFrame] | None:
         """Newest complete round as ``(index, state)``, or None to start afresh."""

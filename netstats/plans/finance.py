@@ -209,7 +209,9 @@ def cumulative_daily_receipts(spark: SparkSession, folder: str) -> DataFrame:
 def late_filed_receipts(spark: SparkSession, folder: str, max_lag_days: int = 15) -> DataFrame:
     r = inputs.valid_receipts(spark, folder, ["recipient_id", "donation_date", "filed_at"]) \
         .where(F.col("donation_date").isNotNull())
-    lag = F.datediff(F.to_date("filed_at"), F.col("donation_date"))
+    # Calendar day of the filing in UTC, whatever the session time zone.
+    filed_day = F.date_from_unix_date(F.floor(F.unix_seconds("filed_at") / 86400).cast("int"))
+    lag = F.datediff(filed_day, F.col("donation_date"))
     return (r.select("entry_id", "recipient_id", "donation_date", "filed_at",
                      lag.cast("int").alias("lag_days"))
             .where(F.col("lag_days") > max_lag_days))

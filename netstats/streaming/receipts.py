@@ -35,12 +35,26 @@ REJECTED_DIR = "rejected"
 def receipt_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
     """The receipts feed at ``path`` (a Parquet file, folder or glob) as a stream."""
+    _use_rocksdb(spark)
     reader = spark.readStream.schema(SCHEMAS["donation_receipts"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_rocksdb(spark: SparkSession) -> None:
+    # The de-duplication state holds every entry_id seen, so keep it in
+    # RocksDB (off-heap, spills to local disk, checkpointed incrementally)
+    # unless the session already chose a state store.
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB)
+
+
 def _typed_once(stream: DataFrame) -> DataFrame:
     # Copies of a filing are identical, so keeping the first per entry_id is exact.
     return typed_receipts(stream).dropDuplicates(["entry_id"])
