@@ -133,9 +133,14 @@ def clean_graph(seeds: DataFrame, merged: DataFrame, keys: tuple[str, ...] = (),
     edge between two admitted outsiders is kept, and seeds without edges stay.
     Both tables are materialized once, since every metric reads them.
     """
-    vertices = expand_vertices(seeds, merged, keys, attrs)
-    edges = induced_edges(vertices, merged, keys)
-    if materialized:
-        vertices = materialize(vertices)
-        edges = materialize(edges)
+    if not materialized:
+        vertices = expand_vertices(seeds, merged, keys, attrs)
+        return Graph(vertices, induced_edges(vertices, merged, keys), tuple(keys))
+    # Both tables read the merged edges; keep them for the two writes only.
+    merged = merged.persist()
+    try:
+        vertices = materialize(expand_vertices(seeds, merged, keys, attrs))
+        edges = materialize(induced_edges(vertices, merged, keys))
+    finally:
+        merged.unpersist()
     return Graph(vertices, edges, tuple(keys))
