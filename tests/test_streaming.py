@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from netstats.plans import inputs
@@ -14,8 +15,7 @@ from tests.reference import rows_of_spark
 def _split_feed(spark, folder, target):
     """Write the receipts as numbered files in filing order; later files repeat some rows."""
     raw = read_table(spark, folder, "donation_receipts")
-    ordered = raw.withColumn("part", F.ntile(4).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("filed_at", "entry_id")))
+    ordered = raw.withColumn("part", F.ntile(4).over(Window.orderBy("filed_at", "entry_id")))
     for i in range(1, 5):
         chunk = ordered.where(F.col("part") == i).drop("part")
         if i > 1:
