@@ -86,11 +86,15 @@ def exact_duplicates(docs: DataFrame, id_bytes: int = 16) -> DataFrame:
     # Nulls sort first in a struct, so a flag puts a null id last.
     order = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"),
                      F.col("doc_id"))
-    groups = table.groupBy("recipe").agg(F.min(order)["doc_id"].alias("keep_id"),
-                                         F.count(F.lit(1)).alias("group_size"))
-    return table.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "text_sha256")
+    groups = materialize(
+        table.groupBy("recipe").agg(F.min(order)["doc_id"].alias("first_id"),
+                                    F.count(F.lit(1)).alias("size")).where("size > 1"))
+    # Written groups are joined afresh, so Spark can split a recipe that very many rows share.
+    found = table.join(groups, "recipe", "left")
+    keep_id = F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
+    return found.select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
