@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from netstats.functions.text import strip
+
 # An amount with a decimal comma: digits, then optionally ',' and one or two
 # digits. Thousands separators are not accepted.
 AMOUNT_PATTERN = r"^[0-9]+(,[0-9]{1,2})?$"
@@ -18,15 +20,15 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONEY_TYPE = "decimal(18,2)"
 
 
-def is_amount_text(text: Column) -> Column:
-    """True when trimmed text is an amount with a decimal comma (NULL input is False)."""
-    return F.coalesce(F.trim(text).rlike(AMOUNT_PATTERN), F.lit(False))
+def parse_amount(text: Column) -> Column:
+    """Exact decimal(18,2) of a decimal-comma amount; NULL when it is not one or too large."""
+    number = F.replace(strip(text), F.lit(","), F.lit(".")).try_cast(MONEY_TYPE)
+    return F.when(strip(text).rlike(AMOUNT_PATTERN), number)
 
 
-def parse_amount(text: Column) -> Column:
-    """Exact decimal(18,2) of a decimal-comma amount; NULL when it is not one."""
-    return F.when(is_amount_text(text),
-                  F.replace(F.trim(text), F.lit(","), F.lit(".")).try_cast(MONEY_TYPE))
+def is_amount_text(text: Column) -> Column:
+    """True when trimmed text is an amount that ``parse_amount`` can read (NULL input is False)."""
+    return parse_amount(text).isNotNull()
 
 
 def is_integer_text(text: Column) -> Column:

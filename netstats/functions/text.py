@@ -17,7 +17,8 @@ from pyspark.sql.types import StringType
 # double-quoted field (where '""' stands for a quote and ';' may appear), or any
 # run of characters other than ';'. The record gets one extra ';' appended so
 # that every field, including an empty last one, ends in a separator.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^;]*);'
+# Quoted text is matched in possessive runs, so a long field needs no stack.
+FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^;]*);'
 
 # Text that stands for a missing value in the candidate registry.
 NULL_MARKERS = ("", "#NULO#")
@@ -46,9 +47,14 @@ def null_if_marker(field: Column) -> Column:
     return F.when(field.isin(*NULL_MARKERS), F.lit(None).cast("string")).otherwise(field)
 
 
+def strip(value: Column) -> Column:
+    """Remove surrounding white space: spaces, tabs and line ends."""
+    return F.btrim(value, F.lit(" \t\n\r\x0b\x0c"))
+
+
 def blank_to_null(value: Column) -> Column:
     """Trim surrounding white space; NULL when nothing is left."""
-    trimmed = F.trim(value)
+    trimmed = strip(value)
     return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
 
 

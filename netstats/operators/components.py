@@ -138,15 +138,19 @@ def strong_components(g: Graph, store_folder: str | None = None) -> DataFrame:
 
 
 def largest_component(g: Graph, components: DataFrame) -> DataFrame:
-    """``(keys..., component, size, pct)``: the biggest component, ties to the smallest id."""
+    """``(keys..., component, size, pct)``: the biggest component, ties to the smallest id.
+
+    An empty graph gives no row.
+    """
     k = g.k
     sizes = components.groupBy(*k, "component").agg(F.count(F.lit(1)).alias("size"))
     best = sizes.groupBy(*k).agg(
         F.min(F.struct((-F.col("size")).alias("neg"), F.col("component"))).alias("b"),
         F.sum("size").alias("n"))
-    return best.select(*k, F.col("b.component").alias("component"),
-                       (-F.col("b.neg")).alias("size"),
-                       (F.lit(100.0) * (-F.col("b.neg")) / F.col("n")).alias("pct"))
+    return best.where("b.component IS NOT NULL").select(
+        *k, F.col("b.component").alias("component"),
+        (-F.col("b.neg")).alias("size"),
+        (F.lit(100.0) * (-F.col("b.neg")) / F.col("n")).alias("pct"))
 
 
 def component_size_distribution(g: Graph, weak: DataFrame, strong: DataFrame) -> DataFrame:
@@ -159,23 +163,3 @@ def component_size_distribution(g: Graph, weak: DataFrame, strong: DataFrame) ->
             .select(*k, F.lit(kind).alias("kind"), "size", "n_components")
 
     return dist(weak, "weak").unionByName(dist(strong, "strong"))
-
-
-def connected_components(g: Graph) -> DataFrame:
-    """Weakly connected components (alias of ``weak_components``)."""
-    return weak_components(g)
-
-
-def strongly_connected_components(g: Graph) -> DataFrame:
-    """Strongly connected components (alias of ``strong_components``)."""
-    return strong_components(g)
-
-
-def largest_wcc(g: Graph) -> DataFrame:
-    """The biggest weak component and its share of the vertices."""
-    return largest_component(g, weak_components(g))
-
-
-def largest_scc(g: Graph) -> DataFrame:
-    """The biggest strong component and its share of the vertices."""
-    return largest_component(g, strong_components(g))

@@ -21,8 +21,14 @@ from netstats.session import ensure_checkpoint_dir
 
 
 def _state_path(df: DataFrame) -> str:
-    root = ensure_checkpoint_dir(df.sparkSession)
-    return os.path.join(root, "netstats-state", uuid.uuid4().hex)
+    """A new folder inside the shared one, removed when the driver process ends."""
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "netstats-state", uuid.uuid4().hex)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target)  # only an existing path can be marked for removal
+    fs.deleteOnExit(target)
+    return path
 
 
 def write_counting(df: DataFrame, path: str, condition: Column | None = None,

@@ -16,6 +16,7 @@ from netstats.plans import inputs
 from netstats.plans.inputs import DEFAULT_CITY
 from netstats.sources.registry import candidate_registry as registry_rows
 from netstats.sources.registry import registry_conflicts as conflicts_of
+from netstats.sources.tables import read_table
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -217,25 +218,17 @@ def late_filed_receipts(spark: SparkSession, folder: str, max_lag_days: int = 15
             .where(F.col("lag_days") > max_lag_days))
 
 
-def approx_distinct_donors_by_city(spark: SparkSession, folder: str,
-                                   exact_below: int = 100) -> DataFrame:
-    """Distinct donors per city by a HyperLogLog sketch (about 1% error), exact for small cities.
+def approx_distinct_donors_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct donors per city from a theta sketch.
 
-    A city's exact count is only computed when the sketch says it is small, so
-    the exact distinct set is never built for a large city.
+    A sketch keeps up to 4,096 donor hashes, so smaller cities are exact and
+    larger ones have a standard error of about 1.6%.
     """
     r = inputs.valid_receipts(spark, folder, ["city_code", "donor_id"])
-    sketch = r.groupBy("city_code").agg(
-        F.approx_count_distinct("donor_id", 0.01).alias("estimate"),
+    return r.groupBy("city_code").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("donor_id", 12)).cast("bigint")
+        .alias("n_donors_estimate"),
         F.count(F.lit(1)).alias("n_receipts"))
-    # Small cities (estimate well under the bound, with room for sketch error)
-    # are counted exactly.
-    small = sketch.where(F.col("estimate") <= exact_below * 2).select("city_code")
-    exact = (r.join(small, "city_code", "left_semi").groupBy("city_code")
-             .agg(F.count_distinct("donor_id").alias("exact")))
-    return (sketch.join(exact, "city_code", "left")
-            .select("city_code", F.coalesce("exact", "estimate").cast("bigint")
-                    .alias("n_donors_estimate"), "n_receipts"))
 
 
 def amount_quantiles_by_party(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,7 +257,11 @@ def shared_donor_pairs(spark: SparkSession, folder: str, city: str = DEFAULT_CIT
     seeds = candidate_vertices(spark, folder, city).select("id")
     m = inputs.donation_edges(spark, folder).join(
         seeds.withColumnRenamed("id", "dst"), "dst", "left_semi")
-    fan = m.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
+    # A seed with too few donors is in no pair, nor is a donor with one seed.
+    funded = (m.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= min_shared).select("dst"))
+    m = m.join(funded, "dst", "left_semi")
+    fan = m.groupBy("src").agg(F.count(F.lit(1)).alias("d")).where("d > 1")
     blocked = (m.join(fan, "src")
                .withColumn("n_blocks", F.greatest(F.lit(1),
                                                   F.ceil(F.col("d") / F.lit(block_size))))
@@ -286,3 +283,46 @@ def shared_donor_pairs(spark: SparkSession, folder: str, city: str = DEFAULT_CIT
     return (pairs.groupBy(F.col("x").alias("a"), F.col("y").alias("b")).agg(
         F.count(F.lit(1)).alias("n_shared"), F.sum("amt").cast(MONEY_SUM).alias("shared_amount"))
         .where(F.col("n_shared") >= min_shared))
+
+
+def party_concentration_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each city's campaign income that its top party gave.
+
+    A party committee is recognised by a party code that stands as a word in
+    any name it was filed under; of several codes the smallest counts.
+    """
+    r = inputs.valid_receipts(spark, folder,
+                              ["city_code", "donor_id", "donor_name", "donor_kind", "amount"])
+    given = (r.where(F.col("donor_kind") == PARTY)
+             .groupBy("city_code", "donor_id", "donor_name").agg(F.sum("amount").alias("amount")))
+    codes = read_table(spark, folder, "parties").select(
+        "party_code", F.upper("party_code").alias("word"))
+    committees = (given.select("donor_id", "donor_name").distinct()
+                  .select("donor_id", F.explode(F.split(F.upper("donor_name"), r"[^\p{L}\p{N}]+"))
+                          .alias("word"))
+                  .join(codes, "word").groupBy("donor_id").agg(F.min("party_code").alias("party")))
+    by_party = (given.join(committees, "donor_id").groupBy("city_code", "party")
+                .agg(F.sum("amount").alias("amount")))
+    top = by_party.groupBy("city_code").agg(
+        F.min(F.struct((-F.col("amount")).alias("minus"), F.col("party"))).alias("top"))
+    totals = r.groupBy("city_code").agg(F.sum("amount").cast(MONEY_SUM).alias("total_amount"))
+    amount = F.coalesce(-F.col("top.minus"), F.lit(0)).cast(MONEY_SUM)
+    return totals.join(top, "city_code", "left").select(
+        "city_code", "total_amount", F.col("top.party").alias("top_party"),
+        amount.alias("top_party_amount"),
+        F.try_divide(amount.cast("double"), F.col("total_amount").cast("double"))
+        .alias("top_party_share"))
+
+
+def donor_retention_between_rounds(spark: SparkSession, folder: str,
+                                   round_day: str = "2016-10-02") -> DataFrame:
+    """Donors who gave both up to and after ``round_day``, with both periods' receipts."""
+    r = inputs.valid_receipts(spark, folder, ["donor_id", "donation_date", "amount"]) \
+        .where(F.col("donation_date").isNotNull())
+    first = F.col("donation_date") <= F.lit(round_day).cast("date")
+    return r.groupBy("donor_id").agg(
+        F.count(F.when(first, 1)).alias("first_receipts"),
+        _money(F.when(first, F.col("amount"))).alias("first_amount"),
+        F.count(F.when(~first, 1)).alias("second_receipts"),
+        _money(F.when(~first, F.col("amount"))).alias("second_amount"),
+    ).where("first_receipts > 0 AND second_receipts > 0")

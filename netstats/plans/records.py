@@ -97,7 +97,6 @@ def windowed_receipts_with_watermark(spark: SparkSession, folder: str,
                                      window: str = "1 day") -> DataFrame:
     """Daily event-time totals of the feed; filings later than the watermark are dropped."""
     output = output or scratch_folder(spark, "windowed_receipts_with_watermark")
-    table = os.path.join(output, "windows")
     stream.write_windowed_totals(stream.receipt_stream(spark, stream.receipts_path(folder)),
-                                 table, os.path.join(output, "_checkpoint"), lateness, window)
-    return spark.read.parquet(table)
+                                 output, os.path.join(output, "_checkpoint"), lateness, window)
+    return stream.read_windowed_totals(spark, output)

@@ -4,11 +4,14 @@ Each job parses both sources, sets rejected lines and filings aside, builds
 the city network, writes its tables and returns the reported rows. Outputs go
 to the given folder (or a new one inside the shared checkpoint folder); a
 rerun overwrites them. Iterative steps keep their per-round state under
-``<output>/_state`` and resume from the newest complete round after a stop.
+``<output>/_state``, in a folder named for the input files' versions and the
+job's parameters, so only an interrupted run of the same job over the same
+input resumes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +36,18 @@ def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _state_folder(spark: SparkSession, folder: str, output: str, *parameters: object) -> str:
+    """Where this job over these input files keeps its loop state."""
+    versions = None
+    for name in ("candidacy_lines", "donation_receipts"):
+        files = read_table(spark, folder, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        versions = files if versions is None else versions.unionByName(files)
+    version = versions.distinct().agg(F.bit_xor(F.xxhash64(*versions.columns))).first()[0]
+    key = hashlib.sha256(repr((version, *parameters)).encode()).hexdigest()[:16]
+    return os.path.join(output, "_state", key)
+
+
 def build_city_network(spark: SparkSession, folder: str, city: str, output: str) -> Graph:
     """Parse, quarantine and build the clean city network, writing its tables."""
     _write(candidacy_line_rejects(read_table(spark, folder, "candidacy_lines")), output,
@@ -51,7 +66,7 @@ def city_network_report(spark: SparkSession, folder: str, city: str = DEFAULT_CI
     """Raw tables in; the city's network tables and one-row summary written out."""
     output = output or scratch_folder(spark, "city_network_report")
     g = build_city_network(spark, folder, city, output)
-    summary = network_summary(g, n, seed, os.path.join(output, "_state")) \
+    summary = network_summary(g, n, seed, _state_folder(spark, folder, output, city, n, seed)) \
         .select(F.lit(city).alias("city"), *SUMMARY_COLUMNS)
     return _write(summary, output, "summary")
 
@@ -62,7 +77,8 @@ def city_community_report(spark: SparkSession, folder: str, city: str = DEFAULT_
     output = output or scratch_folder(spark, "city_community_report")
     g = build_city_network(spark, folder, city, output)
     labeled = community.label_propagation(
-        g, max_iter, RoundStore(os.path.join(output, "_state", "labels")))
+        g, max_iter, RoundStore(os.path.join(
+            _state_folder(spark, folder, output, city, max_iter), "labels")))
     labeled = _write(labeled.select("id", "name", "party", "label"), output, "vertex_labels")
     members = _write(community.community_members(labeled), output, "community_members")
     majority = _write(community.community_majority(labeled), output, "community_majority")

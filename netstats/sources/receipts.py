@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netstats.functions.numbers import is_amount_text, parse_amount, parse_day
-from netstats.functions.text import blank_to_null
+from netstats.functions.text import blank_to_null, strip
 
 VALID_COLUMNS = ["entry_id", "receipt_no", "donation_date", "city_code", "recipient_id",
                  "donor_id", "donor_name", "donor_kind", "amount", "description", "filed_at"]
@@ -30,8 +30,8 @@ def typed_receipts(raw: DataFrame) -> DataFrame:
         "entry_id", "receipt_no",
         parse_day(F.col("donation_date")).alias("donation_date"),
         "city_code",
-        F.trim("recipient_id").alias("recipient_id"),
-        F.trim("donor_id").alias("donor_id"),
+        strip(F.col("recipient_id")).alias("recipient_id"),
+        strip(F.col("donor_id")).alias("donor_id"),
         "donor_name", "donor_kind",
         parse_amount(F.col("amount_text")).alias("amount"),
         "description", "filed_at", "amount_text",

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 SCHEMAS = {
     # Candidate registry as raw text: one ';'-separated record per line.
     "candidacy_lines": "line_id bigint, source_file string, line_no bigint, line string",
+    # Donation files as raw text, laid out like the registry's.
+    "donation_lines": "line_id bigint, source_file string, line_no bigint, line string",
     # One filed donation receipt per row; a row sent twice keeps its entry_id.
     "donation_receipts": (
         "entry_id bigint, receipt_no string, donation_date string, city_code bigint, "

@@ -168,12 +168,25 @@ def windowed_totals(stream: DataFrame, lateness: str = "15 days",
 
 def write_windowed_totals(stream: DataFrame, output: str, checkpoint: str,
                           lateness: str = "15 days", window: str = "1 day") -> None:
-    query = (windowed_totals(stream, lateness, window).writeStream.outputMode("append")
-             .format("parquet").option("path", output)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Write every batch's new and changed windows, open ones included."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(_batch_path(output, VALID_DIR, batch_id)))
+
+    query = (windowed_totals(stream, lateness, window).writeStream.outputMode("update")
+             .foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     _run(query)
 
 
+def read_windowed_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The newest totals of every window written by ``write_windowed_totals``."""
+    parts = spark.read.parquet(os.path.join(output, VALID_DIR))
+    newest = F.max_by(F.struct("n_receipts", "total_amount"), "batch_id").alias("t")
+    return (parts.groupBy("window_start", "window_end").agg(newest)
+            .select("window_start", "window_end", "t.n_receipts", "t.total_amount"))
+
+
 def receipts_path(folder: str) -> str:
     """Stream source path of the receipts table of ``folder``.
 

@@ -4,7 +4,7 @@ import glob
 import os
 import tempfile
 
-from netstats.plans import reports
+from netstats.plans import inputs, reports
 from tests.reference import rows_of_spark
 
 
@@ -30,3 +30,14 @@ def test_report_rerun_overwrites_and_returns_the_same_row(spark, data_root):
     for table in ("vertices", "edges", "summary", "candidacy_line_rejects",
                   "donation_receipt_rejects"):
         assert os.path.exists(os.path.join(out, table, "_SUCCESS"))
+
+
+def test_a_second_city_in_the_same_folder_gets_its_own_results(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    cities = [r.city for r in inputs.candidacies(spark, folder).groupBy("city").count()
+              .orderBy("count", "city", ascending=[False, True]).limit(2).collect()]
+    shared = os.path.join(tempfile.mkdtemp(prefix="netstats-report-"), "report")
+    for city in cities:
+        fresh = rows_of_spark(reports.city_community_report(spark, folder, city, max_iter=3))
+        assert rows_of_spark(reports.city_community_report(
+            spark, folder, city, max_iter=3, output=shared)) == fresh

@@ -2,12 +2,14 @@
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from netstats.plans import inputs
 from netstats.sources.tables import read_table
+from netstats.sources.tables import SCHEMAS
 from netstats.streaming import receipts as stream
 from tests.reference import rows_of_spark
 
@@ -55,20 +57,40 @@ def test_edge_refresh_matches_batch_edges(spark, data_root):
     assert got == want
 
 
-def test_watermark_drops_only_late_windows(spark, data_root):
+def _windows(spark, source, lateness):
+    out = tempfile.mkdtemp(prefix="netstats-windows-")
+    stream.write_windowed_totals(source, out, os.path.join(out, "ckpt"), lateness=lateness)
+    return {r.window_start.date(): (r.n_receipts, r.total_amount)
+            for r in stream.read_windowed_totals(spark, out).collect()}
+
+
+def test_windows_of_one_batch_hold_every_dated_receipt(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    work = tempfile.mkdtemp(prefix="netstats-stream-")
-    feed = os.path.join(work, "feed")
-    _split_feed(spark, folder, feed)
-    src = stream.receipt_stream(spark, os.path.join(feed, "part*/*.parquet"),
-                                max_files_per_trigger=1)
-    out = os.path.join(work, "windows")
-    stream.write_windowed_totals(src, out, os.path.join(work, "ckpt"), lateness="3 days")
-    windows = {r.window_start.date(): r.n_receipts for r in spark.read.parquet(out).collect()}
-    exact = {r.donation_date: r.n for r in inputs.valid_receipts(spark, folder, ["donation_date"])
+    exact = {r.donation_date: (r.n, r.amount)
+             for r in inputs.valid_receipts(spark, folder, ["donation_date", "amount"])
              .where(F.col("donation_date").isNotNull()).groupBy("donation_date")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert windows
-    for day, n in windows.items():
-        # A window never counts more than the day's receipts; late ones may be dropped.
-        assert n <= exact[day]
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")).collect()}
+    source = stream.receipt_stream(spark, stream.receipts_path(folder))
+    assert _windows(spark, source, "15 days") == exact
+
+
+def test_watermark_drops_exactly_the_late_filings(spark):
+    # Made-up filings in four batches. The second moves the watermark to 17
+    # September. It holds from the batch after next, as Spark still takes what
+    # may have been under way, so in the fourth only 1 September is late.
+    feed = tempfile.mkdtemp(prefix="netstats-feed-")
+    batches = [["01/09/2016", "02/09/2016"], ["20/09/2016"], ["20/09/2016"],
+               ["01/09/2016", "18/09/2016", "20/09/2016"]]
+    number = 0
+    for i, days in enumerate(batches):
+        rows = []
+        for day in days:
+            number += 1
+            rows.append((number, str(number), day, 1, "00000000001", "00000000002", "A", "B", "2,50",
+                         None, None))
+        spark.createDataFrame(rows, SCHEMAS["donation_receipts"]).coalesce(1).write.parquet(
+            os.path.join(feed, f"part{i}"))
+        time.sleep(1.1)  # files are taken in order of their time
+    source = stream.receipt_stream(spark, os.path.join(feed, "part*/*.parquet"), max_files_per_trigger=1)
+    got = {day.isoformat(): n for day, (n, _) in _windows(spark, source, "3 days").items()}
+    assert got == {"2016-09-01": 1, "2016-09-02": 1, "2016-09-18": 1, "2016-09-20": 3}
