@@ -75,6 +75,49 @@ def weak_components(g: Graph, store: RoundStore | None = None) -> DataFrame:
     return labels.withColumnRenamed("label", "component")
 
 
+FORWARD, BACKWARD = 1, 2
+
+
+def pivot_component(ids: DataFrame, edges: DataFrame, keys: list[str],
+                    store: RoundStore | None = None) -> DataFrame:
+    """``(keys..., id, reached)``: what one well-connected vertex per graph reaches.
+
+    ``reached`` adds up ``FORWARD`` (the pivot reaches the vertex) and
+    ``BACKWARD`` (the vertex reaches the pivot), so vertices with both form the
+    pivot's strong component, usually the giant one. Both searches advance in
+    the same round.
+    """
+    k = list(keys)
+    store = store or RoundStore()
+    ways = F.explode(F.array(
+        F.struct(F.col("src").alias("a"), F.col("dst").alias("b"), F.lit(FORWARD).alias("way")),
+        F.struct(F.col("dst").alias("a"), F.col("src").alias("b"), F.lit(BACKWARD).alias("way"))))
+    arcs = materialize(edges.select(*k, ways.alias("x")).select(*k, "x.*"))
+    resumed = store.resume(ids.sparkSession)
+    if resumed:
+        index, state = resumed
+    else:
+        out, into = (F.count(F.when(F.col("way") == w, 1)) for w in (FORWARD, BACKWARD))
+        pivots = (arcs.groupBy(*k, "a").agg((out * into).alias("n")).groupBy(*k)
+                  .agg(F.max(F.struct("n", "a"))["a"].alias("id")).select(*k, "id")
+                  .withColumn("new", F.lit(FORWARD | BACKWARD)))
+        start = F.coalesce("new", F.lit(0))
+        index, state = 0, ids.join(pivots, [*k, "id"], "left").select(
+            *k, "id", start.alias("reached"), start.alias("new"))
+    while True:
+        index += 1
+        arriving = (arcs.join(state.where("new <> 0").select(*k, F.col("id").alias("a"), "new"),
+                              [*k, "a"])
+                    .where(F.col("new").bitwiseAND(F.col("way")) != 0)
+                    .groupBy(*k, F.col("b").alias("id")).agg(F.bit_or("way").alias("way")))
+        fresh = F.coalesce(F.col("way"), F.lit(0)).bitwiseAND(F.bitwise_not(F.col("reached")))
+        stepped = state.drop("new").join(arriving, [*k, "id"], "left").select(
+            *k, "id", F.col("reached").bitwiseOR(fresh).alias("reached"), fresh.alias("new"))
+        state, n_new = store.save(stepped, index, F.col("new") != 0, stepped.columns)
+        if n_new == 0:
+            return state.select(*k, "id", "reached")
+
+
 def strong_components(g: Graph, store_folder: str | None = None) -> DataFrame:
     """``(keys..., id, component)``: groups of mutually reachable vertices.
 
@@ -83,11 +126,27 @@ def strong_components(g: Graph, store_folder: str | None = None) -> DataFrame:
     smallest id that reaches it, then within each colour find the vertices that
     reach the colour's root; those form the root's component and leave. The
     root is the smallest member, so components are named by their smallest id.
+    The component of one well-connected vertex, usually the giant one, is found
+    first by plain search, so colours only have to settle among the rest.
     """
     k = g.k
-    remaining, left = materialize_counting(g.ids(), F.lit(True))
     edges = materialize(g.edges.select(*k, "src", "dst"))
-    found: list[DataFrame] = []
+    reach = pivot_component(g.ids(), edges, k,
+                            None if store_folder is None else RoundStore(f"{store_folder}/pivot"))
+    giant = reach.where(F.col("reached") == (FORWARD | BACKWARD))
+    names = giant.groupBy(*k).agg(F.min("id").alias("component"))
+    named = giant.join(names, k) if k else giant.crossJoin(names)
+    found: list[DataFrame] = [named.select(*k, "id", "component")]
+    remaining, left = materialize_counting(
+        reach.where(F.col("reached") != (FORWARD | BACKWARD)).select(*k, "id"), F.lit(True))
+    # A component lies wholly inside or outside each search, so no edge between
+    # vertices that were reached differently belongs to one.
+    side = reach.withColumnRenamed("reached", "s")
+    edges = materialize(
+        edges.join(side.withColumnRenamed("id", "src").withColumnRenamed("s", "s_src"), [*k, "src"])
+        .join(side.withColumnRenamed("id", "dst").withColumnRenamed("s", "s_dst"), [*k, "dst"])
+        .where((F.col("s_src") == F.col("s_dst")) & (F.col("s_src") != (FORWARD | BACKWARD)))
+        .select(*k, "src", "dst"))
     outer = 0
     while left > 0:
         outer += 1
@@ -106,8 +165,9 @@ def strong_components(g: Graph, store_folder: str | None = None) -> DataFrame:
         if n_core == 0:
             break
         core = flagged.where(F.col("core")).select(*k, "id")
-        core_edges = (edges.join(core.withColumnRenamed("id", "src"), [*k, "src"], "left_semi")
-                      .join(core.withColumnRenamed("id", "dst"), [*k, "dst"], "left_semi"))
+        core_edges = materialize(
+            edges.join(core.withColumnRenamed("id", "src"), [*k, "src"], "left_semi")
+            .join(core.withColumnRenamed("id", "dst"), [*k, "dst"], "left_semi"))
         sub = None if store_folder is None else f"{store_folder}/outer={outer:04d}"
         colour = propagate_min(core, core_edges, k,
                                RoundStore(None if sub is None else f"{sub}/forward"))
@@ -129,8 +189,6 @@ def strong_components(g: Graph, store_folder: str | None = None) -> DataFrame:
             edges = materialize(
                 core_edges.join(remaining.withColumnRenamed("id", "src"), [*k, "src"], "left_semi")
                 .join(remaining.withColumnRenamed("id", "dst"), [*k, "dst"], "left_semi"))
-    if not found:
-        return g.ids().withColumn("component", F.col("id"))
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)

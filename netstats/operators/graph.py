@@ -66,16 +66,18 @@ def outsiders(seeds: DataFrame, edges: DataFrame, keys: tuple[str, ...] = ()) ->
 
     role is 'donor' (src of an edge into a seed), 'recipient' (dst of an edge
     from a seed) or 'both'. The edge table is joined to the seeds, never the
-    other way round, so the work grows with the seeds' edges only.
+    other way round, so the work grows with the seeds' edges only. For a single
+    graph that is a semi-join, which Spark applies before it merges receipts.
     """
     k = list(keys)
+    how = "inner" if k else "left_semi"
     seed_ids = seeds.select(*k, "id")
     as_donor = (edges.select("src", "dst")
-                .join(seed_ids.withColumnRenamed("id", "dst"), "dst")
+                .join(seed_ids.withColumnRenamed("id", "dst"), "dst", how)
                 .select(*k, F.col("src").alias("id"), F.lit(1).alias("is_donor"),
                         F.lit(0).alias("is_recipient")))
     as_recipient = (edges.select("src", "dst")
-                    .join(seed_ids.withColumnRenamed("id", "src"), "src")
+                    .join(seed_ids.withColumnRenamed("id", "src"), "src", how)
                     .select(*k, F.col("dst").alias("id"), F.lit(0).alias("is_donor"),
                             F.lit(1).alias("is_recipient")))
     found = (as_donor.unionByName(as_recipient)
@@ -124,23 +126,28 @@ def induced_edges(vertices: DataFrame, edges: DataFrame, keys: tuple[str, ...] =
 
 
 def clean_graph(seeds: DataFrame, merged: DataFrame, keys: tuple[str, ...] = (),
-                attrs: tuple[str, ...] = ("name", "party"), materialized: bool = True) -> Graph:
+                attrs: tuple[str, ...] = ("name", "party"), materialized: bool = True,
+                national: bool = False) -> Graph:
     """The one-hop network of a seed set.
 
     ``seeds`` holds one row per (keys..., id) with its attributes (see
     ``dedup_vertices``); ``merged`` is the merged edge table (``merge_edges``).
     V = seeds ∪ one-hop outsiders, E = merged edges with both ends in V: an
     edge between two admitted outsiders is kept, and seeds without edges stay.
-    Both tables are materialized once, since every metric reads them.
+    Both tables are materialized once, since every metric reads them. When the
+    seeds are ``national``, nearly all merged edges are needed for both tables
+    and are kept between the two writes. Otherwise each table merges only the
+    receipts that touch its vertices.
     """
     if not materialized:
         vertices = expand_vertices(seeds, merged, keys, attrs)
         return Graph(vertices, induced_edges(vertices, merged, keys), tuple(keys))
-    # Both tables read the merged edges; keep them for the two writes only.
-    merged = merged.persist()
+    if national:
+        merged = merged.persist()
     try:
         vertices = materialize(expand_vertices(seeds, merged, keys, attrs))
         edges = materialize(induced_edges(vertices, merged, keys))
     finally:
-        merged.unpersist()
+        if national:
+            merged.unpersist()
     return Graph(vertices, edges, tuple(keys))

@@ -53,13 +53,15 @@ def city_graph(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> Gr
 
 def registry_graph(spark: SparkSession, folder: str) -> Graph:
     """The clean network seeded by every registered candidate."""
-    return clean_graph(seeds(candidacies(spark, folder)), donation_edges(spark, folder))
+    return clean_graph(seeds(candidacies(spark, folder)), donation_edges(spark, folder),
+                       national=True)
 
 
 def all_cities_graph(spark: SparkSession, folder: str) -> Graph:
     """One independent clean network per city, keyed by ``city``, built in one job."""
     rows = candidacies(spark, folder).where(F.col("city").isNotNull())
-    return clean_graph(seeds(rows, ("city",)), donation_edges(spark, folder), keys=("city",))
+    return clean_graph(seeds(rows, ("city",)), donation_edges(spark, folder), keys=("city",),
+                       national=True)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
