@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from netstats.llm.tokens import encode, load_encoding, tokenizer_path
 from netstats.operators.iterate import materialize
 
-BAND = 4096  # lengths per band; the bands' sums are few, whatever the number of documents
+BAND = 64  # lengths per band; sums run within bands and over the bands
 
 
 def encoded_lengths(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
