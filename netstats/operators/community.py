@@ -72,3 +72,36 @@ def community_majority(labeled: DataFrame, attr: str = "party",
             .select(*k, "label", F.col("b.v").alias(attr),
                     (-F.col("b.neg")).cast("bigint").alias("occurrences"),
                     F.col("size").cast("bigint").alias("size")))
+
+
+def grouping_fit(members: DataFrame, edges: DataFrame, groupings: dict[str, str]) -> DataFrame:
+    """``(grouping, n_groups, coverage, modularity)``: how well groups of vertices divide the edges.
+
+    ``groupings`` names columns of ``members (id, ...)``. ``coverage`` is the
+    share of edges inside groups; ``modularity`` takes off the share expected from
+    the groups' numbers of outgoing and incoming edges. Only edges between
+    members count.
+    """
+    def pairs(end: str) -> DataFrame:
+        return members.select(F.col("id").alias(end), F.struct(*groupings.values()).alias(f"of_{end}"))
+
+    linked = edges.select("src", "dst").join(pairs("src"), "src").join(pairs("dst"), "dst")
+    none, one = F.lit(0), F.lit(1)
+
+    def row(name: str, group, inside, out, into):
+        return F.struct(F.lit(name).alias("grouping"), group.alias("g"), inside.alias("inside"),
+                        out.alias("out"), into.alias("into"))
+
+    ends = F.array(*[x for name, c in groupings.items() for x in (
+        row(name, F.col("of_src")[c], (F.col("of_src")[c] == F.col("of_dst")[c]).cast("int"), one, none),
+        row(name, F.col("of_dst")[c], none, none, one))])
+    present = F.array(*[row(name, F.col(c), none, none, none) for name, c in groupings.items()])
+    groups = (linked.select(F.inline(ends)).unionByName(members.select(F.inline(present)))
+              .groupBy("grouping", "g").agg(*[F.sum(c).alias(c) for c in ("inside", "out", "into")]))
+    m = F.sum("out").cast("double")
+    expected = F.sum(F.col("out").cast("double") * F.col("into"))
+    fit = groups.groupBy("grouping").agg(
+        F.count(F.lit(1)).alias("n_groups"), F.try_divide(F.sum("inside"), m).alias("coverage"),
+        (F.try_divide(F.sum("inside"), m) - F.try_divide(expected, m * m)).alias("modularity"))
+    names = members.sparkSession.createDataFrame([(name,) for name in groupings], "grouping string")
+    return names.join(fit, "grouping", "left").na.fill(0, ["n_groups"])

@@ -8,13 +8,18 @@ candidate) is joined by key rather than collected.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netstats.functions.text import normalize_name
 from netstats.plans import inputs
 from netstats.plans.inputs import DEFAULT_CITY
+from netstats.sources.receipts import receipt_reason
 from netstats.sources.registry import candidate_registry as registry_rows
+from netstats.sources.registry import registry_details
 from netstats.sources.registry import registry_conflicts as conflicts_of
 from netstats.sources.tables import read_table
 
@@ -326,3 +331,81 @@ def donor_retention_between_rounds(spark: SparkSession, folder: str,
         F.count(F.when(~first, 1)).alias("second_receipts"),
         _money(F.when(~first, F.col("amount"))).alias("second_amount"),
     ).where("first_receipts > 0 AND second_receipts > 0")
+
+
+def funding_gap_by_candidate_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Income of candidates by office, gender and election result, unfunded ones included.
+
+    Medians are exact. Candidates of one group with equal incomes are counted
+    together before the group is sorted, so no group is held in memory.
+    """
+    group = ["office", "gender", "status"]
+    income = inputs.valid_receipts(spark, folder, ["recipient_id", "amount"]) \
+        .groupBy(F.col("recipient_id").alias("tax_id")) \
+        .agg(F.sum("amount").cast(MONEY_SUM).alias("income"))
+    candidates = registry_details(inputs.candidacies(spark, folder), group)
+    equal = (candidates.join(income, "tax_id", "left")
+             .groupBy(*group, F.coalesce("income", F.lit(0)).cast(MONEY_SUM).alias("amount"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count("income").alias("funded")))
+    whole = Window.partitionBy(*group)
+    ranked = equal.select("*", F.sum("n").over(whole).alias("size"),
+                          F.sum("n").over(whole.orderBy("amount")).alias("last"))
+    lower, upper = (F.min(F.when(F.col("last") >= F.floor(place), F.col("amount"))).cast("double")
+                    for place in ((F.col("size") + 1) / 2, F.col("size") / 2 + 1))
+    return ranked.groupBy(*group).agg(
+        F.sum("n").cast("bigint").alias("n_candidates"),
+        F.sum("funded").cast("bigint").alias("n_funded"),
+        F.sum(F.col("amount") * F.col("n")).cast(MONEY_SUM).alias("total_amount"),
+        ((lower + upper) / 2).alias("median_amount"))
+
+
+def pass_through_donations(spark: SparkSession, folder: str, max_days: int = 7,
+                           min_share: float = 0.9) -> DataFrame:
+    """Pairs of gifts where the receiver of one passed nearly all of it on within days.
+
+    Gifts only meet when they agree on the middle person, a span of days and a
+    band of amounts, so a person with very many gifts is spread over many
+    small keys.
+    """
+    r = (inputs.valid_receipts(spark, folder, ["donor_id", "recipient_id", "amount", "donation_date"])
+         .where("donation_date IS NOT NULL AND amount > 0 AND donor_id <> recipient_id")
+         .withColumn("span", F.floor(F.unix_date("donation_date") / (max_days + 1)))
+         # Amounts with as many binary digits form a band; halving an amount moves it by one.
+         .withColumn("band", F.length(F.bin((F.col("amount") * 100).cast("bigint")))))
+    bands = math.ceil(-math.log2(min_share))
+    received = r.select(
+        F.col("recipient_id").alias("via_id"), "span",
+        F.explode(F.sequence(F.col("band") - bands, F.col("band"))).alias("band"),
+        F.col("entry_id").alias("in_entry_id"), F.col("donor_id").alias("origin_id"),
+        F.col("amount").alias("amount_in"), F.col("donation_date").alias("day_in"))
+    given = r.select(
+        F.col("donor_id").alias("via_id"),
+        F.explode(F.array(F.col("span") - 1, F.col("span"))).alias("span"), "band",
+        F.col("entry_id").alias("out_entry_id"), F.col("recipient_id").alias("final_id"),
+        F.col("amount").alias("amount_out"), F.col("donation_date").alias("day_out"))
+    days = F.datediff("day_out", "day_in")
+    least = F.col("amount_in") * F.lit(Decimal(str(min_share)))
+    return (received.join(given, ["via_id", "span", "band"])
+            .where((F.col("origin_id") != F.col("final_id")) & days.between(0, max_days)
+                   & F.col("amount_out").between(least, F.col("amount_in")))
+            .select("in_entry_id", "out_entry_id", "origin_id", "via_id", "final_id",
+                    days.alias("days"), "amount_in", "amount_out"))
+
+
+def recover_missing_donors(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings without a donor id, with the one donor known by the typed name, if there is one."""
+    raw = read_table(spark, folder, "donation_receipts")
+    reason = receipt_reason(F.col("donor_id"), F.col("recipient_id"), F.col("amount_text"))
+    missing = raw.where(reason == "missing_donor").select("entry_id", "recipient_id", "donor_name").distinct()
+    # Normal forms are upper case, so a nameless filing's own key matches no name
+    # and the nameless ones do not all meet under one key.
+    nameless = F.concat(F.lit("nameless "), F.col("entry_id").cast("string"))
+    missing = (missing.withColumn("normal", normalize_name("donor_name"))
+               .withColumn("normal", F.when(F.col("normal") != "", F.col("normal")).otherwise(nameless)))
+    known = (inputs.valid_receipts(spark, folder, ["donor_id", "donor_name"])
+             .where(F.col("donor_name").isNotNull()).select("donor_id", "donor_name").distinct()
+             .select("donor_id", normalize_name("donor_name").alias("normal")).distinct()
+             .groupBy("normal").agg(F.count(F.lit(1)).alias("n"), F.min("donor_id").alias("only")))
+    return missing.join(known, "normal", "left").select(
+        "entry_id", "recipient_id", "donor_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_matches"),
+        F.when(F.col("n") == 1, F.col("only")).alias("donor_id"))

@@ -163,3 +163,34 @@ SELECT x.dst AS a, y.dst AS b, count(*) AS n_shared,
 FROM sm x JOIN sm y ON x.src = y.src AND x.dst < y.dst
 WHERE x.src <> x.dst AND x.src <> y.dst
 GROUP BY x.dst, y.dst HAVING count(*) >= 2""")
+
+FUNDING_GAP_BY_CANDIDATE_GROUP_SQL = "WITH " + REGISTRY_CTES + "," + RECEIPT_CTES + """,
+details AS (
+  SELECT DISTINCT ON (tax_id) tax_id, office, gender, status FROM candidacies
+  ORDER BY tax_id, name NULLS LAST, party NULLS LAST, city NULLS LAST, office NULLS LAST, line_id),
+income AS (SELECT recipient_id, sum(amount) AS amount FROM valid GROUP BY recipient_id)
+SELECT office, gender, status, count(*) AS n_candidates, count(i.recipient_id) AS n_funded,
+       CAST(sum(coalesce(amount, 0)) AS DECIMAL(28,2)) AS total_amount,
+       median(CAST(coalesce(amount, 0) AS DOUBLE)) AS median_amount
+FROM details LEFT JOIN income i ON recipient_id = tax_id GROUP BY office, gender, status"""
+
+PASS_THROUGH_DONATIONS_SQL = _RECEIPTS + """
+SELECT a.entry_id AS in_entry_id, b.entry_id AS out_entry_id, a.donor_id AS origin_id,
+       a.recipient_id AS via_id, b.recipient_id AS final_id,
+       CAST(b.donation_date - a.donation_date AS INTEGER) AS days,
+       a.amount AS amount_in, b.amount AS amount_out
+FROM valid a JOIN valid b ON b.donor_id = a.recipient_id
+WHERE a.donor_id <> a.recipient_id AND b.recipient_id <> b.donor_id AND a.donor_id <> b.recipient_id
+  AND b.donation_date - a.donation_date BETWEEN 0 AND 7
+  AND a.amount > 0 AND b.amount <= a.amount AND 10 * b.amount >= 9 * a.amount"""
+
+RECOVER_MISSING_DONORS_SQL = _RECEIPTS + """,
+names AS (
+  SELECT strip_accents(upper(regexp_replace(trim(donor_name), '\\s+', ' ', 'g'))) AS normal,
+         count(DISTINCT donor_id) AS n, min(donor_id) AS donor_id
+  FROM valid WHERE trim(donor_name) <> '' GROUP BY 1)
+SELECT r.entry_id, r.recipient_text AS recipient_id, r.donor_name, coalesce(n, 0) AS n_matches,
+       CASE WHEN n = 1 THEN names.donor_id END AS donor_id
+FROM (SELECT DISTINCT entry_id, recipient_text, donor_name FROM receipts_checked
+      WHERE reason = 'missing_donor') r
+LEFT JOIN names ON normal = strip_accents(upper(regexp_replace(trim(r.donor_name), '\\s+', ' ', 'g')))"""

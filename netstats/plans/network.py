@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netstats.operators import clustering, community, components, degree, mixing, paths
+from netstats.operators import (clustering, community, components, degree, influence, mixing, paths,
+                                resilience)
 from netstats.operators.graph import Graph, clean_graph, outsiders
 from netstats.plans import inputs
 from netstats.plans.inputs import DEFAULT_CITY
@@ -267,3 +268,21 @@ def busiest_candidate(spark: SparkSession, folder: str) -> str:
         return top[0]["recipient_id"]
     first = registered.orderBy("recipient_id").limit(1).collect()
     return first[0]["recipient_id"] if first else ""
+
+
+def donation_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Everyone in the national network by the support that reaches them, also through others."""
+    return influence.influence(inputs.donation_edges(spark, folder))
+
+
+def hub_removal_resilience(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """How a city's network falls apart when its best-connected members are taken out."""
+    return resilience.hub_removal(_graph(spark, folder, city))
+
+
+def party_versus_community_fit(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
+                               max_iter: int = 20) -> DataFrame:
+    """How well detected communities and parties each divide a city's donations."""
+    g = _graph(spark, folder, city)
+    members = community.label_propagation(g, max_iter).where(F.col("party").isNotNull())
+    return community.grouping_fit(members, g.edges, {"community": "label", "party": "party"})

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netstats.operators import community
+from netstats.operators import chance, clustering, community, mixing, paths
 from netstats.operators.graph import Graph, clean_graph, merge_edges
 from netstats.operators.iterate import RoundStore
 from netstats.plans import inputs
@@ -105,3 +105,31 @@ def amended_city_network_summary(spark: SparkSession, folder: str, city: str = D
     corrected = amendments.apply_amendments(valid, read_table(spark, folder, "receipt_amendments"))
     g = clean_graph(inputs.seeds(inputs.candidacies(spark, folder, city)), merge_edges(corrected))
     return network_summary(g, n, seed)
+
+
+def network_versus_chance(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
+                          n_random: int = 10, n: int = 400, seed: int = 42,
+                          output: str | None = None) -> DataFrame:
+    """A city network's statistics beside those of random networks with the same degrees.
+
+    Writes the random networks' edges to ``random_edges`` below ``output``.
+    """
+    output = output or scratch_folder(spark, "network_versus_chance")
+    g = inputs.city_graph(spark, folder, city)
+    edges = _write(chance.random_networks(g, n_random, seed), output, "random_edges")
+    # The observed network is number 0, so one keyed job measures them all.
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(n_random))).alias("network")
+    every = Graph(g.ids().select(numbers, "id"),
+                  edges.unionByName(g.edges.select(F.lit(0).alias("network"), "src", "dst")), ("network",))
+    parts = {"avg_clustering": clustering.average_clustering(every),
+             "avg_path_length": paths.average_path_length(every, n, seed),
+             "assortativity": mixing.assortativity(every)}
+    values = spark.createDataFrame([(name, None, None) for name in parts],
+                                   "statistic string, network int, value double")
+    for name, part in parts.items():
+        values = values.unionByName(part.select(F.lit(name).alias("statistic"), "network",
+                                                F.col(name).alias("value")))
+    by_chance = F.when(F.col("network") > 0, F.col("value"))
+    return values.groupBy("statistic").agg(
+        F.max(F.when(F.col("network") == 0, F.col("value"))).alias("observed"),
+        F.avg(by_chance).alias("null_mean"), F.stddev_samp(by_chance).alias("null_sd"))

@@ -124,6 +124,15 @@ def candidate_registry(candidacies: DataFrame) -> DataFrame:
             .select("tax_id", *[F.col(f"chosen.{c}").alias(c) for c in order], "n_lines"))
 
 
+def registry_details(candidacies: DataFrame, columns: list[str]) -> DataFrame:
+    """``(tax_id, columns...)`` from the line behind each row of ``candidate_registry``;
+    of several such lines the one with the smallest ``line_id``."""
+    first = F.min(F.struct(_nulls_last_key("name", "party", "city", "office").alias("k"), "line_id",
+                           F.struct(*columns).alias("details")))
+    return (candidacies.groupBy("tax_id").agg(first["details"].alias("details"))
+            .select("tax_id", "details.*"))
+
+
 def registry_conflicts(candidacies: DataFrame) -> DataFrame:
     """Tax ids whose accepted lines disagree on any parsed column other than line_id."""
     others = [c for c in CANDIDACY_COLUMNS if c not in ("line_id",)]

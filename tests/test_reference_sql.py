@@ -101,6 +101,12 @@ CASES = {
                                   finance_sql.CUMULATIVE_DAILY_RECEIPTS_SQL),
     "late_filed_receipts": (finance.late_filed_receipts, finance_sql.LATE_FILED_RECEIPTS_SQL),
     "shared_donor_pairs": (finance.shared_donor_pairs, finance_sql.SHARED_DONOR_PAIRS_SQL),
+    "funding_gap_by_candidate_group": (finance.funding_gap_by_candidate_group,
+                                       finance_sql.FUNDING_GAP_BY_CANDIDATE_GROUP_SQL),
+    "pass_through_donations": (finance.pass_through_donations,
+                               finance_sql.PASS_THROUGH_DONATIONS_SQL),
+    "recover_missing_donors": (finance.recover_missing_donors,
+                               finance_sql.RECOVER_MISSING_DONORS_SQL),
 }
 
 # Record-level queries also run on the small copy of the tables with nulls,
@@ -109,7 +115,8 @@ ODD_CASES = ["parse_candidacy_lines", "candidacy_line_rejects", "parse_donation_
              "donation_receipt_rejects", "apply_receipt_amendments", "unmatched_amendments",
              "candidacy_status_current", "candidacy_status_history", "receipts_status_asof",
              "candidate_registry", "registry_conflicts", "donor_totals", "donation_edges",
-             "clean_network_edges", "network_summary", "community_majority"]
+             "clean_network_edges", "network_summary", "community_majority",
+             "funding_gap_by_candidate_group", "pass_through_donations", "recover_missing_donors"]
 
 
 @pytest.fixture(scope="module")
