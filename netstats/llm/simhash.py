@@ -12,8 +12,9 @@ values, and equal values connect their senders.
 
 Nulls and odd rows: a null or blank text has fingerprint zero, which links like
 any other. A null ``doc_id`` never names a component that has other ids.
-Repeated rows share a fingerprint and so a component. Extra columns are
-ignored. An empty table gives no rows.
+Repeated rows share a fingerprint and so a component; ``drop_near_duplicates``
+leaves one row of each component, even where ids repeat or are null. Extra
+columns are ignored. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netstats.llm.chosen_rows import keep_chosen, text_key
 from netstats.operators.components import propagate_min
 from netstats.operators.iterate import materialize
 
@@ -61,15 +63,17 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fp)``: each document's fingerprint as a signed 64-bit integer."""
+    """``(doc_id, text_key, fp)``: each document's fingerprint as a signed 64-bit integer."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(value.as_py(), shingle) for value in batch.column(1)]
+            values = [fingerprint(value.as_py(), shingle) for value in batch.column(2)]
             signed = np.array(values, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed)], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(signed)],
+                                             ["doc_id", "text_key", "fp"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, fp long")
+    return docs.select("doc_id", text_key(), "text").mapInArrow(
+        run, f"doc_id {id_type}, text_key long, fp long")
 
 
 def ignored_bits(radius: int = RADIUS) -> list[list[int]]:
@@ -113,22 +117,28 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
             .select(F.col("fp").alias("src"), F.col("hub").alias("dst")).distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fp, component_id)``: the smallest ``doc_id`` that links lead to, for every row."""
+def _components(docs: DataFrame, shingle: int) -> DataFrame:
+    """Every row of ``docs`` with its fingerprint and the row ``first`` that names its component."""
     table = materialize(fingerprints(docs, shingle))
-    distinct = table.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    # Nulls sort first in a struct, so a flag puts a null id last.
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    distinct = table.groupBy("fp").agg(F.min(order).alias("first"))
     links = materialize(fingerprint_links(distinct.select("fp")))
     both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = propagate_min(both.select(F.col("src").alias("id")).distinct(), both, [])
     named = (distinct.join(labels.withColumnRenamed("id", "fp"), "fp", "left")
-             .select("fp", "first_id", F.coalesce("label", "fp").alias("label")))
-    components = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    by_fingerprint = named.join(components, "label").select("fp", "component_id")
-    return table.join(by_fingerprint, "fp").select("doc_id", "fp", "component_id")
+             .select("fp", "first", F.coalesce("label", "fp").alias("label")))
+    components = named.groupBy("label").agg(F.min("first").alias("first"))
+    return table.join(named.select("fp", "label").join(components, "label").select("fp", "first"), "fp")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """``(doc_id, fp, component_id)``: the smallest ``doc_id`` that links lead to, for every row."""
+    return _components(docs, shingle).select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose id names their component, with all their columns."""
-    dropped = (near_duplicates(docs, shingle).where("doc_id <> component_id")
-               .select(F.col("doc_id").alias("_dropped")))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """One row of ``docs`` for each component, the one with the smallest id, with all its columns."""
+    first = F.col("first")
+    stays = F.col("doc_id").eqNullSafe(first["doc_id"]) & (F.col("text_key") == first["text_key"])
+    return keep_chosen(docs, _components(docs, shingle).select("doc_id", "text_key", stays.alias("stays")))

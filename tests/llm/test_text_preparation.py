@@ -92,6 +92,19 @@ def test_exact_duplicates_with_null_and_repeated_ids(spark):
         (-1, 3, 4, False), (3, 3, 4, True), (3, 3, 4, True), (4, 3, 4, False)]
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_dropping_copies_loses_no_other_text(spark, drop):
+    # Ids 1 and null each stand for several texts, and some rows occur twice.
+    first, second, third, fourth = BASE[3:7]
+    rows = [(0, first, 0), (1, first, 0), (1, second, 0), (1, second, 0), (None, first, 0), (None, third, 0),
+            (None, third, 1), (None, None, 0), (2, "", 0), (3, fourth, 0)]
+    got = drop(spark.createDataFrame(rows, DOCS))
+    assert got.columns == ["doc_id", "text", "count"]
+    assert sorted((r.text or "", r.doc_id) for r in got.collect() if r.doc_id is not None) == sorted(
+        [(first, 0), (second, 1), ("", 2), (fourth, 3)])
+    assert [r.text for r in got.collect() if r.doc_id is None] == [third]
+
+
 def test_encoding_equals_the_tokenizer_and_decodes_back(docs, expected_ids):
     for r in chunk_encoding.encode_documents(docs).collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == expected_ids[r.doc_id], r.doc_id
