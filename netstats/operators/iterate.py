@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from netstats.session import ensure_checkpoint_dir
+from netstats.sources.saved_tables import newest_complete
 
 
 def _state_path(df: DataFrame) -> str:
@@ -107,19 +108,5 @@ class RoundStore:
         """Newest complete round as ``(index, state)``, or None to start afresh."""
         if self.folder is None:
             return None
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return None
-        done = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("round=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-        if not done:
-            return None
-        index = max(done)
-        return index, spark.read.parquet(self._path(index))
+        index = newest_complete(spark, self.folder, "round=")
+        return None if index is None else (index, spark.read.parquet(self._path(index)))

@@ -9,6 +9,7 @@ candidate) is joined by key rather than collected.
 from __future__ import annotations
 
 import math
+import os
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from netstats.sources.receipts import receipt_reason
 from netstats.sources.registry import candidate_registry as registry_rows
 from netstats.sources.registry import registry_details
 from netstats.sources.registry import registry_conflicts as conflicts_of
+from netstats.sources.saved_tables import save_table
 from netstats.sources.tables import read_table
 
 MONEY_SUM = "decimal(28,2)"
@@ -36,9 +38,10 @@ def _money(col) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY_SUM)
 
 
-def candidate_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per registered tax id across all cities."""
-    return registry_rows(inputs.candidacies(spark, folder))
+def candidate_registry(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One current row per registered tax id across all cities, as table ``candidates`` below ``output``."""
+    output = output or inputs.scratch_folder(spark, "candidate_registry")
+    return save_table(registry_rows(inputs.candidacies(spark, folder)), os.path.join(output, "candidates"))
 
 
 def registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +110,7 @@ def reciprocal_donation_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _registered(spark: SparkSession, folder: str) -> DataFrame:
-    return candidate_registry(spark, folder)
+    return registry_rows(inputs.candidacies(spark, folder))
 
 
 def _party_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netstats.plans.inputs import scratch_folder
 from netstats.sources import donation_lines, registry
+from netstats.sources.saved_tables import save_table
 from netstats.sources.tables import read_table
 from netstats.sources.text_files import read_lines
 
@@ -20,11 +21,8 @@ def parse_donation_lines(spark: SparkSession, folder: str, output: str | None =
     """
     output = output or scratch_folder(spark, "parse_donation_lines")
     split = donation_lines.split_donation_lines(read_table(spark, folder, "donation_lines"))
-    donation_lines.rejected_lines(split).write.mode("overwrite").parquet(
-        os.path.join(output, "donation_line_rejects"))
-    table = os.path.join(output, "donations")
-    donation_lines.typed_donations(split).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    save_table(donation_lines.rejected_lines(split), os.path.join(output, "donation_line_rejects"))
+    return save_table(donation_lines.typed_donations(split), os.path.join(output, "donations"))
 
 
 def import_source_files(spark: SparkSession, candidate_files: str, donation_files: str,
@@ -39,9 +37,7 @@ def import_source_files(spark: SparkSession, candidate_files: str, donation_file
     output = output or scratch_folder(spark, "import_source_files")
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        path = os.path.join(output, name)
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        return save_table(df, os.path.join(output, name))
 
     counts = []
     for kind, files in (("candidates", candidate_files), ("donations", donation_files)):

@@ -2,11 +2,15 @@
 
 Every function takes a session and the folder holding the raw tables and
 returns a DataFrame; parameters have the study's defaults. The graph is
-built lazily from the raw tables and materialized once per job.
+built lazily from the raw tables and materialized once per job. Jobs with an
+``output`` also write their table below it (without one, below a new folder
+inside the shared checkpoint folder).
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from netstats.plans import inputs
 from netstats.plans.inputs import DEFAULT_CITY
 from netstats.plans.summary import SUMMARY_COLUMNS, network_summary
 from netstats.sources.dot import dot_lines
+from netstats.sources.saved_tables import save_table
 from netstats.sources.tables import read_table
 
 
@@ -48,16 +53,24 @@ def _graph(spark: SparkSession, folder: str, city: str) -> Graph:
     return inputs.city_graph(spark, folder, city)
 
 
-def clean_network_vertices(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
-    """Vertices of the city's clean network: seeds plus one-hop outsiders."""
-    return clean_graph(candidate_vertices(spark, folder, city),
-                       inputs.donation_edges(spark, folder), materialized=False).vertices
+def _save(df: DataFrame, output: str | None, name: str) -> DataFrame:
+    return save_table(df, os.path.join(output or inputs.scratch_folder(df.sparkSession, name), name))
+
+
+def clean_network_vertices(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
+                           output: str | None = None) -> DataFrame:
+    """Vertices of the city's clean network, seeds plus one-hop outsiders, as table ``vertices``."""
+    return _save(clean_graph(candidate_vertices(spark, folder, city),
+                             inputs.donation_edges(spark, folder), materialized=False).vertices,
+                 output, "vertices")
 
 
-def clean_network_edges(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
-    """Edges of the city's clean network: merged edges with both ends in it."""
-    return clean_graph(candidate_vertices(spark, folder, city),
-                       inputs.donation_edges(spark, folder), materialized=False).edges
+def clean_network_edges(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
+                        output: str | None = None) -> DataFrame:
+    """Edges of the city's clean network, merged edges with both ends in it, as table ``edges``."""
+    return _save(clean_graph(candidate_vertices(spark, folder, city),
+                             inputs.donation_edges(spark, folder), materialized=False).edges,
+                 output, "edges")
 
 
 def network_size(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -195,33 +208,35 @@ def network_dot_lines(spark: SparkSession, folder: str, city: str = DEFAULT_CITY
 
 
 def vertex_profile(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
-                   max_iter: int = 20) -> DataFrame:
+                   max_iter: int = 20, output: str | None = None) -> DataFrame:
     """One row per vertex with degrees, neighbourhood size, clustering,
-    components and community label."""
+    components and community label, as table ``vertex_profile``."""
     g = _graph(spark, folder, city)
     weak = components.weak_components(g).withColumnRenamed("component", "weak_component")
     strong = components.strong_components(g).withColumnRenamed("component", "strong_component")
     labels = community.label_propagation(g, max_iter).select("id", "label")
-    return (g.vertices.select("id", "name", "party")
-            .join(degree.degrees(g), "id")
-            .join(degree.neighbor_counts(g), "id")
-            .join(clustering.local_clustering(g), "id", "left")
-            .join(weak, "id").join(strong, "id").join(labels, "id")
-            .select("id", "name", "party", "in_degree", "out_degree", "n_neighbors",
-                    "clustering_coefficient", "weak_component", "strong_component", "label"))
+    profile = (g.vertices.select("id", "name", "party")
+               .join(degree.degrees(g), "id")
+               .join(degree.neighbor_counts(g), "id")
+               .join(clustering.local_clustering(g), "id", "left")
+               .join(weak, "id").join(strong, "id").join(labels, "id")
+               .select("id", "name", "party", "in_degree", "out_degree", "n_neighbors",
+                       "clustering_coefficient", "weak_component", "strong_component", "label"))
+    return _save(profile, output, "vertex_profile")
 
 
 def all_cities_network_summary(spark: SparkSession, folder: str,
-                               n: int = 400, seed: int = 42) -> DataFrame:
-    """Headline statistics of every city's own network, all computed in one job."""
+                               n: int = 400, seed: int = 42,
+                               output: str | None = None) -> DataFrame:
+    """Headline statistics of every city's own network, computed in one job, as table ``city_summaries``."""
     g = inputs.all_cities_graph(spark, folder)
     summary = network_summary(g, n, seed)
     towns = read_municipalities(spark, folder)
     unique_code = (towns.groupBy(F.col("city_name").alias("city"))
                    .agg(F.count(F.lit(1)).alias("n"), F.min("city_code").alias("city_code"))
                    .where(F.col("n") == 1).drop("n"))
-    return (summary.join(unique_code, "city", "left")
-            .select("city", "city_code", *SUMMARY_COLUMNS))
+    return _save(summary.join(unique_code, "city", "left").select("city", "city_code", *SUMMARY_COLUMNS),
+                 output, "city_summaries")
 
 
 def read_municipalities(spark: SparkSession, folder: str) -> DataFrame:

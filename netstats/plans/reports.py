@@ -3,7 +3,7 @@
 Each job parses both sources, sets rejected lines and filings aside, builds
 the city network, writes its tables and returns the reported rows. Outputs go
 to the given folder (or a new one inside the shared checkpoint folder); a
-rerun overwrites them. Iterative steps keep their per-round state under
+rerun adds a new version of each. Iterative steps keep their per-round state under
 ``<output>/_state``, in a folder named for the input files' versions and the
 job's parameters, so only an interrupted run of the same job over the same
 input resumes.
@@ -27,13 +27,12 @@ from netstats.sources import amendments
 from netstats.sources.dot import dot_lines, write_dot
 from netstats.sources.receipts import donation_receipt_rejects
 from netstats.sources.registry import candidacy_line_rejects
+from netstats.sources.saved_tables import save_table
 from netstats.sources.tables import read_table
 
 
 def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
-    path = os.path.join(folder, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return save_table(df, os.path.join(folder, name))
 
 
 def _state_folder(spark: SparkSession, folder: str, output: str, *parameters: object) -> str:

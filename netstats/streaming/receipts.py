@@ -11,14 +11,16 @@ Receipts arrive as files in filing order. Every job here:
   and the same rows, so it replaces its own earlier output: every filing is
   counted exactly once.
 
-Totals tables are kept as per-batch contributions that readers fold with one
-aggregation; nothing is rewritten in place, and a late filing simply lands in
-the batch where it arrives.
+Totals tables are kept as per-batch contributions, and every ``MERGE_EVERY``
+batches these are merged with the base table into a new base. Readers fold the
+newest base with the few batches after it, so reads stay quick however long the
+feed runs. A late filing simply lands in the batch where it arrives.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netstats.operators.graph import merge_edges
 from netstats.sources.receipts import VALID_COLUMNS, typed_receipts
+from netstats.sources.saved_tables import newest_complete
 from netstats.sources.tables import SCHEMAS, table_path
 
 VALID_DIR = "valid"
 REJECTED_DIR = "rejected"
+MERGED_DIR = "merged"
+MERGE_EVERY = 16
 
 
 def receipt_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -64,6 +69,27 @@ def _batch_path(folder: str, sub: str, batch_id: int) -> str:
     return os.path.join(folder, sub, f"batch={batch_id:08d}")
 
 
+def _contributions(spark: SparkSession, output: str) -> DataFrame:
+    """The newest base table together with the contributions of all batches after it."""
+    merged = os.path.join(output, MERGED_DIR)
+    base = newest_complete(spark, merged, "batch=")
+    batches = spark.read.parquet(os.path.join(output, VALID_DIR))
+    if base is None:
+        return batches.drop("batch")
+    return (batches.where(F.col("batch") > base).drop("batch")
+            .unionByName(spark.read.parquet(_batch_path(output, MERGED_DIR, base))))
+
+
+def _merge_batches(spark: SparkSession, output: str, batch_id: int,
+                   merge: Callable[[DataFrame], DataFrame], every: int) -> None:
+    """After every ``every``-th batch, write a new base that includes it."""
+    done = newest_complete(spark, os.path.join(output, MERGED_DIR), "batch=")
+    # A batch that is run again after its base was written gave the same rows.
+    if (batch_id + 1) % every == 0 and (done is None or done < batch_id):
+        merge(_contributions(spark, output)).write.mode("overwrite").parquet(
+            _batch_path(output, MERGED_DIR, batch_id))
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -92,7 +118,14 @@ def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(os.path.join(output, VALID_DIR)).select(*VALID_COLUMNS)
 
 
-def refresh_edges(stream: DataFrame, output: str, checkpoint: str) -> None:
+def _merged_edges(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("src", "dst").agg(
+        F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.sum("n_receipts").cast("bigint").alias("n_receipts"))
+
+
+def refresh_edges(stream: DataFrame, output: str, checkpoint: str,
+                  merge_every: int = MERGE_EVERY) -> None:
     """Merge each batch's valid filings into per-batch edge contributions
     ``(src, dst, amount, n_receipts)`` under ``<output>/valid``; rejects go to
     ``<output>/rejected``."""
@@ -103,6 +136,7 @@ def refresh_edges(stream: DataFrame, output: str, checkpoint: str) -> None:
         (batch.where(F.col("reason").isNotNull()).select("entry_id", "recipient_id", "reason")
          .write.mode("overwrite").parquet(_batch_path(output, REJECTED_DIR, batch_id)))
         batch.unpersist()
+        _merge_batches(batch.sparkSession, output, batch_id, _merged_edges, merge_every)
 
     query = (_typed_once(stream).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -110,14 +144,17 @@ def refresh_edges(stream: DataFrame, output: str, checkpoint: str) -> None:
 
 
 def read_edges(spark: SparkSession, output: str) -> DataFrame:
-    """The current merged edge table: all batch contributions folded."""
-    parts = spark.read.parquet(os.path.join(output, VALID_DIR))
-    return parts.groupBy("src", "dst").agg(
-        F.sum("amount").cast("decimal(28,2)").alias("amount"),
-        F.sum("n_receipts").cast("bigint").alias("n_receipts"))
+    """The current merged edge table."""
+    return _merged_edges(_contributions(spark, output))
+
 
+def _per_donor(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("city_code", "donation_date", "donor_id").agg(
+        F.sum("n").alias("n"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
 
-def refresh_daily_totals(stream: DataFrame, output: str, checkpoint: str) -> None:
+
+def refresh_daily_totals(stream: DataFrame, output: str, checkpoint: str,
+                         merge_every: int = MERGE_EVERY) -> None:
     """Per-batch contributions ``(city_code, donation_date, donor_id, n, amount)``
     of valid, dated filings; distinct donors are counted when folding."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -125,6 +162,7 @@ def refresh_daily_totals(stream: DataFrame, output: str, checkpoint: str) -> Non
         (dated.groupBy("city_code", "donation_date", "donor_id")
          .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
          .write.mode("overwrite").parquet(_batch_path(output, VALID_DIR, batch_id)))
+        _merge_batches(batch.sparkSession, output, batch_id, _per_donor, merge_every)
 
     query = (_typed_once(stream).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -132,10 +170,7 @@ def refresh_daily_totals(stream: DataFrame, output: str, checkpoint: str) -> Non
 
 
 def read_daily_totals(spark: SparkSession, output: str, municipalities: DataFrame) -> DataFrame:
-    parts = spark.read.parquet(os.path.join(output, VALID_DIR))
-    per_donor = parts.groupBy("city_code", "donation_date", "donor_id").agg(
-        F.sum("n").alias("n"), F.sum("amount").alias("amount"))
-    totals = per_donor.groupBy("city_code", "donation_date").agg(
+    totals = _per_donor(_contributions(spark, output)).groupBy("city_code", "donation_date").agg(
         F.sum("n").cast("bigint").alias("n_receipts"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
         F.count(F.lit(1)).alias("n_donors"))

@@ -16,6 +16,7 @@ from netstats.operators.graph import Graph
 from netstats.plans import finance
 from netstats.plans.imports import import_source_files
 from netstats.sources import donation_lines, receipts
+from netstats.sources.saved_tables import read_saved
 from netstats.sources.tables import SCHEMAS
 
 ANA, BIA, CID = "00000000001", "00000000002", "00000000003"
@@ -90,7 +91,7 @@ def test_source_files_are_loaded_in_their_encoding(spark, encoding):
     got = import_source_files(spark, f"{folder}/c", f"{folder}/d", out, encoding, header=True)
     assert sorted(tuple(r) for r in got.collect()) == [
         ("candidates", "c.csv", 3, 2, 1, None), ("donations", "d.csv", 1, 1, 0, Decimal("12.50"))]
-    names = spark.read.parquet(f"{out}/candidates").select("city", "name").distinct().collect()
+    names = read_saved(spark, f"{out}/candidates").select("city", "name").distinct().collect()
     assert [tuple(r) for r in names] == [("GARÇAS", "JOSÉ; O GRANDE")]
 
 

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from netstats.plans import inputs, reports
+from netstats.sources.saved_tables import newest_complete
 from tests.reference import rows_of_spark
 
 
@@ -14,14 +15,14 @@ def test_export_files_concatenate_into_the_sorted_document(spark, data_root):
     lines = reports.city_network_export(spark, folder, name='A "quoted" \\ name', output=out)
     expected = [r.line for r in lines.orderBy("section", "line").collect()]
     written = []
-    for part in sorted(glob.glob(os.path.join(out, "part-*"))):
+    for part in sorted(glob.glob(os.path.join(out, "version=1", "part-*"))):
         with open(part, encoding="utf-8") as handle:
             written += handle.read().splitlines()
     assert written == expected
     assert expected[0] == 'digraph "A \\"quoted\\" \\\\ name" {' and expected[-1] == "}"
 
 
-def test_report_rerun_overwrites_and_returns_the_same_row(spark, data_root):
+def test_report_rerun_adds_a_version_and_returns_the_same_row(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="netstats-report-"), "report")
     first = rows_of_spark(reports.city_network_report(spark, folder, output=out))
@@ -29,7 +30,7 @@ def test_report_rerun_overwrites_and_returns_the_same_row(spark, data_root):
     assert first == second and len(first) == 1
     for table in ("vertices", "edges", "summary", "candidacy_line_rejects",
                   "donation_receipt_rejects"):
-        assert os.path.exists(os.path.join(out, table, "_SUCCESS"))
+        assert newest_complete(spark, os.path.join(out, table), "version=") == 2
 
 
 def test_a_second_city_in_the_same_folder_gets_its_own_results(spark, data_root):

@@ -51,12 +51,30 @@ def test_edge_refresh_matches_batch_edges(spark, data_root):
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     src = stream.receipt_stream(spark, os.path.join(feed, "part*/*.parquet"),
                                 max_files_per_trigger=1)
-    stream.refresh_edges(src, out, ckpt)
+    stream.refresh_edges(src, out, ckpt, merge_every=3)  # a base of three batches and one after it
+    assert os.listdir(os.path.join(out, stream.MERGED_DIR)) == ["batch=00000002"]
     got = rows_of_spark(stream.read_edges(spark, out).select("src", "dst", "amount"))
     want = rows_of_spark(inputs.donation_edges(spark, folder))
     assert got == want
 
 
+def test_daily_totals_are_the_same_with_and_without_a_base_table(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="netstats-stream-")
+    feed = os.path.join(work, "feed")
+    _split_feed(spark, folder, feed)
+    towns = read_table(spark, folder, "municipalities")
+    totals = []
+    for every in (2, 99):
+        out = os.path.join(work, f"out{every}")
+        source = stream.receipt_stream(spark, os.path.join(feed, "part*/*.parquet"), max_files_per_trigger=1)
+        stream.refresh_daily_totals(source, out, os.path.join(out, "ckpt"), merge_every=every)
+        totals.append(rows_of_spark(stream.read_daily_totals(spark, out, towns)))
+    assert totals[0] == totals[1]
+    assert sum(n for _, _, _, n, _, _ in totals[0]) == inputs.valid_receipts(spark, folder).where(
+        "donation_date IS NOT NULL").count()
+
+
 def _windows(spark, source, lateness):
     out = tempfile.mkdtemp(prefix="netstats-windows-")
     stream.write_windowed_totals(source, out, os.path.join(out, "ckpt"), lateness=lateness)
