@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from netstats.llm import (chat, chunk_encoding, exact_dedup, length_histogram, licences, packing,
                           simhash, topk_search, toxicity, url_trust)
 from netstats.llm.chunks import split_chunks
-from netstats.llm.licence_texts import KNOWN_LICENCES
+from netstats.llm.licence_texts import KNOWN_LICENCES, long_licences
 from netstats.llm.tokens import tokenizer_path
 
 RNG = np.random.default_rng(7)
@@ -247,6 +247,22 @@ def test_licences(spark):
                    6: (None, ["Apache-2.0", "MIT"])}
 
 
+def test_long_licences_in_their_editions(spark):
+    texts = long_licences()
+    office = "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA"
+    cases = [(name.partition("_")[0], text) for name, text in texts.items()] + [
+        ("GPL-2.0", texts["GPL-2.0"].replace(office, "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA")),
+        ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2016 Made Up Inc.")),
+        ("Apache-2.0", texts["Apache-2.0"].partition("APPENDIX")[0]),
+        (None, texts["MPL-2.0"].replace("Covered Software", "Software")),
+    ]
+    df = spark.createDataFrame([(i, t, 0) for i, (_, t) in enumerate(cases)], DOCS)
+    got = {r.doc_id: r.licence
+           for r in licences.scan_licences(df, licences.known_licences(spark)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(cases)}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(got.values())
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up insults: toxic documents hold a few of them among ordinary words.
     insults = ["zork", "blivet", "quonk", "fnarg"]
