@@ -1,10 +1,11 @@
 """Licence texts found by canonical digest.
 
-A text is brought into a canonical form: copyright lines removed, case,
-punctuation and spacing levelled, equivalent spellings made one. Its digest is
-then joined with the digests of known licences, so an entire text is compared
-at the cost of one hash. Besides the whole document each of its lines is looked
-up, which finds one-line notices such as "Released under the MIT License.".
+A text is brought into a canonical form: copyright lines removed, and lines
+that only say "All rights reserved"; case, punctuation and spacing levelled,
+equivalent spellings made one. Its digest is then joined with the digests of
+known licences, so an entire text is compared at the cost of one hash. Besides
+the whole document each of its lines is looked up, which finds one-line notices
+such as "Released under the MIT License.".
 
 Nulls and odd rows: a null text counts as empty; texts that are empty in
 canonical form match nothing. Rows that repeat both id and text give one row.
@@ -26,7 +27,8 @@ EQUIVALENT = [
     ("copyright owner", "copyright holder"), ("https", "http"),
 ]
 
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n(©]*+(?:copyright\s*+(?:\(c\)|©|\d)|\(c\)\s*+\d|©)[^\n]*+"
+COPYRIGHT_LINE = (r"(?im)^[^\p{L}\n(©]*+(?:(?:copyright\s*+(?:\(c\)|©|\d)|\(c\)\s*+\d|©)[^\n]*+"
+                  r"|all\h++rights\h++reserved[^\p{L}\p{N}\n]*+(?![^\n]))")
 
 
 def canonical(text: Column) -> Column:

@@ -263,6 +263,17 @@ def test_long_licences_in_their_editions(spark):
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(got.values())
 
 
+def test_rights_reserved_on_its_own_line(spark):
+    bsd = next(text for name, text in KNOWN_LICENCES if name == "BSD-3-Clause")
+    header = "Copyright (c) 2016, Made Up Inc.\n{}\n\n".format
+    df = spark.createDataFrame([(1, header("All rights reserved.") + bsd, 0),
+                                (2, header("  * All  Rights Reserved\r") + bsd, 0),
+                                (3, header("All rights reserved by others.") + bsd, 0)], DOCS)
+    got = {r.doc_id: r.licence
+           for r in licences.scan_licences(df, licences.known_licences(spark)).collect()}
+    assert got == {1: "BSD-3-Clause", 2: "BSD-3-Clause", 3: None}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # Made-up insults: toxic documents hold a few of them among ordinary words.
     insults = ["zork", "blivet", "quonk", "fnarg"]
