@@ -29,8 +29,8 @@ URL_PARTS = r"(?s)^.*?://([^/?#]*+)([^?#]*+)"
 LINKED_HOST = r"""(?i)<a\s[^<>]*?href\s*+=\s*+["']?\s*+(?:https?+:)?+//([^/?#"'\s<>]++)"""
 
 DAMPING = 0.85  # part of a host's score that it passes on
-ROUNDS = 12
-SETTLED = 0.01  # scores that move by less than this part count as settled
+STEPS = 8  # steps of the iteration in one written round
+SETTLED = 1e-6  # scores that move by no more than this part in a written round count as settled
 
 
 def _host(text: Column) -> Column:
@@ -91,16 +91,16 @@ def seed_hosts(judged: DataFrame) -> DataFrame:
                     F.expr("2 * b > n").cast("double").alias("blocked")))
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING,
-           rounds: int = ROUNDS) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``(host, trust, distrust)``: seeds passed on along and against the links.
 
     A host divides the trust it passes on among the hosts it links to, and the
-    distrust among those that link to it. The loop ends when all scores have
-    settled, at the latest after ``rounds`` steps.
+    distrust among those that link to it. Scores start with the host's own part
+    and only grow; the loop ends when all of them have settled, however far
+    that takes them.
     """
-    n_out = links.groupBy(F.col("src").alias("giver")).agg((1 / F.count(F.lit(1))).alias("part"))
-    n_in = links.groupBy(F.col("dst").alias("giver")).agg((1 / F.count(F.lit(1))).alias("part"))
+    n_out = links.groupBy(F.col("src").alias("giver")).agg((damping / F.count(F.lit(1))).alias("part"))
+    n_in = links.groupBy(F.col("dst").alias("giver")).agg((damping / F.count(F.lit(1))).alias("part"))
     none = F.lit(0.0)
     along = links.select(F.col("src").alias("giver"), F.col("dst").alias("host")).join(n_out, "giver")
     against = links.select(F.col("dst").alias("giver"), F.col("src").alias("host")).join(n_in, "giver")
@@ -109,26 +109,26 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = DAMPING,
         .unionByName(against.select("giver", "host", none.alias("t"), F.col("part").alias("d"))))
     targets = seeds.join(links.select(F.explode(F.array("src", "dst")).alias("host")).distinct(),
                          "host", "full").na.fill(0.0)
-    base = materialize(targets)
-    state = base.select("host", F.col("trusted").alias("trust"), F.col("blocked").alias("distrust"))
-    store = RoundStore()
-    for index in range(rounds):
-        received = (arcs.join(state.withColumnRenamed("host", "giver"), "giver")
-                    .groupBy("host").agg(F.sum(F.col("t") * F.col("trust")).alias("t"),
-                                         F.sum(F.col("d") * F.col("distrust")).alias("d")))
-        stepped = (base.join(received, "host", "left")
-                   .join(state.select("host", F.col("trust").alias("t0"),
-                                      F.col("distrust").alias("d0")), "host")
-                   .select("host", "t0", "d0",
-                           ((1 - damping) * F.col("trusted")
-                            + damping * F.coalesce("t", none)).alias("trust"),
-                           ((1 - damping) * F.col("blocked")
-                            + damping * F.coalesce("d", none)).alias("distrust")))
-        moved = ((F.abs(F.col("trust") - F.col("t0")) > SETTLED * F.col("trust"))
-                 | (F.abs(F.col("distrust") - F.col("d0")) > SETTLED * F.col("distrust")))
-        state, n_moved = store.save(stepped, index, moved, ["host", "trust", "distrust"])
-        if n_moved == 0:
-            break
+    base = materialize(targets.select("host", ((1 - damping) * F.col("trusted")).alias("trust"),
+                                      ((1 - damping) * F.col("blocked")).alias("distrust")))
+
+    def step(state: DataFrame) -> DataFrame:
+        sent = (arcs.join(state.withColumnRenamed("host", "giver"), "giver")
+                .select("host", (F.col("t") * F.col("trust")).alias("trust"),
+                        (F.col("d") * F.col("distrust")).alias("distrust")))
+        return sent.unionByName(base).groupBy("host").agg(F.sum("trust").alias("trust"),
+                                                          F.sum("distrust").alias("distrust"))
+
+    moved = ((F.col("trust") - F.col("t0") > SETTLED * F.col("trust"))
+             | (F.col("distrust") - F.col("d0") > SETTLED * F.col("distrust")))
+    state, store, index, n_moved = base, RoundStore(), 0, 0 if arcs.isEmpty() else 1
+    while n_moved:
+        later = state
+        for _ in range(STEPS):
+            later = step(later)
+        both = later.join(state.select("host", F.col("trust").alias("t0"), F.col("distrust").alias("d0")), "host")
+        state, n_moved = store.save(both, index, moved, ["host", "trust", "distrust"])
+        index += 1
     return state
 
 

@@ -348,15 +348,23 @@ def test_trust_equals_power_iteration(spark):
     trust, distrust = trusted, blocked
     along = matrix / np.maximum(matrix.sum(1, keepdims=True), 1)
     against = matrix.T / np.maximum(matrix.T.sum(1, keepdims=True), 1)
-    for _ in range(6):
+    for _ in range(60):
         trust, distrust = (0.5 * trusted + 0.5 * trust @ along, 0.5 * blocked + 0.5 * distrust @ against)
     seeds = spark.createDataFrame([(str(i), float(trusted[i]), float(blocked[i])) for i in range(6)],
                                   "host string, trusted double, blocked double")
     links = spark.createDataFrame([(str(a), str(b)) for a, b in edges], "src string, dst string")
     got = {int(r.host): (r.trust, r.distrust)
-           for r in url_trust.spread(seeds, links, damping=0.5, rounds=6).collect()}
+           for r in url_trust.spread(seeds, links, damping=0.5).collect()}
     for i in range(6):
-        assert got[i] == pytest.approx((trust[i], distrust[i]), abs=0.02)
+        assert got[i] == pytest.approx((trust[i], distrust[i]), abs=1e-6)
+
+
+def test_distrust_reaches_the_far_end_of_a_chain(spark):
+    pages = [(i, f"http://h{i}.com/", f'<a href="http://h{i + 1}.com/">t</a>') for i in range(30)]
+    df = spark.createDataFrame([*pages, (30, "http://h30.com/", "")], "page_id long, url string, html string")
+    got = {r.page_id: (r.verdict, r.distrust_share)
+           for r in url_trust.judge_pages(df, [], ["h30.com/"]).collect()}
+    assert got == {i: ("block", 1.0) for i in range(31)}
 
 
 def test_empty_tables(spark, nothing):
