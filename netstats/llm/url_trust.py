@@ -7,8 +7,8 @@ direction of links, to those that link to them. A host is blocked when distrust
 makes up more than a given share of what reaches it.
 
 Links between hosts come from absolute links in the pages. A subdomain and the
-host above it, when both occur, are linked both ways, since one party controls
-both.
+nearest host above it that has pages are linked both ways, since one party
+controls both.
 
 Nulls and odd rows: a url that is null or has no ``://`` has an empty host and
 path; no rule fits it. A null page has no links. Repeated rows are judged
@@ -68,10 +68,12 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def subdomain_links(hosts: DataFrame) -> DataFrame:
-    """``(src, dst)`` both ways between each host and the host above it, if both occur."""
-    above = hosts.select("host", F.regexp_extract("host", r"^[^.]*+\.(.*)", 1).alias("above"))
-    pairs = (above.join(hosts.select(F.col("host").alias("above")), "above")
-             .where("above <> ''"))
+    """``(src, dst)`` both ways between each host and the nearest host above it that occurs."""
+    labels = F.split("host", r"\.")
+    above = hosts.select("host", F.explode(F.transform(
+        labels, lambda _, i: F.array_join(F.slice(labels, i + 2, F.size(labels)), "."))).alias("above"))
+    pairs = (above.where("above <> ''").join(hosts.select(F.col("host").alias("above")), "above")
+             .groupBy("host").agg(F.max_by("above", F.length("above")).alias("above")))
     return pairs.select(F.explode(F.array(
         F.struct(F.col("host").alias("src"), F.col("above").alias("dst")),
         F.struct(F.col("above").alias("src"), F.col("host").alias("dst")))).alias("l")).select("l.*")

@@ -367,6 +367,15 @@ def test_distrust_reaches_the_far_end_of_a_chain(spark):
     assert got == {i: ("block", 1.0) for i in range(31)}
 
 
+def test_subdomains_are_linked_to_the_nearest_host_above(spark):
+    hosts = ["com", "example.com", "a.b.example.com", "x.a.b.example.com", "notexample.com", "c.d.org", "d.net", ""]
+    df = spark.createDataFrame([(h,) for h in hosts], "host string")
+    pairs = {("example.com", "com"), ("notexample.com", "com"), ("a.b.example.com", "example.com"),
+             ("x.a.b.example.com", "a.b.example.com")}
+    got = [tuple(r) for r in url_trust.subdomain_links(df).collect()]
+    assert sorted(got) == sorted([*pairs, *((b, a) for a, b in pairs)])
+
+
 def test_empty_tables(spark, nothing):
     assert exact_dedup.exact_duplicates(nothing).count() == 0
     assert simhash.near_duplicates(nothing).count() == 0
