@@ -99,11 +99,14 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0,
     Every id lies in exactly one piece, and the pieces of a sequence follow
     each other without gaps from offset 0.
     """
-    pieces = materialize(document_pieces(docs, capacity, end_id, tokenizer))
+    # The row number deals out pieces that are alike in everything else.
+    pieces = materialize(document_pieces(docs, capacity, end_id, tokenizer)
+                         .withColumn("row", F.monotonically_increasing_id()))
     size = pieces.agg(F.sum("length").alias("tokens"), F.count(F.lit(1)).alias("pieces")).first()
     n_groups = max(1, math.ceil((size["tokens"] or 0) / group_tokens),
                    math.ceil(size["pieces"] / GROUP_PIECES))
-    grouped = pieces.withColumn("g", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(n_groups)))
+    dealt = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32", "row"), F.lit(n_groups))
+    grouped = pieces.withColumn("g", dealt).drop("row")
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
@@ -112,5 +115,5 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0,
         return group.assign(sequence_id=group["g"].to_numpy() * (1 << 32) + sequence,
                             offset=offset).drop(columns="g")
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.drop("row").schema)
     return grouped.groupBy("g").applyInPandas(pack, f"{schema}, sequence_id long, offset long")

@@ -156,6 +156,13 @@ def test_packing_places_every_id_once(docs, expected_ids):
     assert len(by_sequence) * 64 < 1.05 * sum(len(x) + 1 for x in expected_ids.values())
 
 
+def test_repeated_rows_are_dealt_into_many_groups(spark):
+    alike = spark.range(4000).selectExpr("CAST(NULL AS long) AS doc_id", "'' AS text")
+    pieces = packing.pack_documents(alike, capacity=64, group_tokens=400).collect()
+    groups = Counter(p.sequence_id >> 32 for p in pieces)
+    assert sum(groups.values()) == 4000 and len(groups) == 10 and max(groups.values()) < 600
+
+
 def test_each_piece_goes_to_the_cheapest_sequence_with_room():
     lengths = np.sort(RNG.integers(1, 33, 300))[::-1]
     sequence, offset = packing.assign(lengths, 32, 0.5)
