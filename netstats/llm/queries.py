@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netstats.llm import (chat, chunk_encoding, exact_dedup, length_histogram, licences, packing,
-                          simhash, topk_search, toxicity, url_trust)
+                          phrases, simhash, topk_search, toxicity, url_trust)
 from netstats.operators.iterate import materialize
 
 ALLOWED_URLS = ["example.net/en/", "org/fr/"]
@@ -93,3 +93,8 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
                        F.sha2(lines, 256).alias("turns_sha256"),
                        F.length("learned").cast("long").alias("loss_chars"),
                        F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that belong together most in each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
