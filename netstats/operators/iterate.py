@@ -14,16 +14,15 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from netstats.session import ensure_checkpoint_dir
 from netstats.sources.saved_tables import newest_complete
 
 
-def _state_path(df: DataFrame) -> str:
+def scratch_path(spark: SparkSession) -> str:
     """A new folder inside the shared one, removed when the driver process ends."""
-    spark = df.sparkSession
     path = os.path.join(ensure_checkpoint_dir(spark), "netstats-state", uuid.uuid4().hex)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -57,13 +56,13 @@ def materialize(df: DataFrame) -> DataFrame:
     states are broadcast instead of shuffled. The files live in the shared
     folder and survive the loss of any executor.
     """
-    return write_counting(df, _state_path(df))[0]
+    return write_counting(df, scratch_path(df.sparkSession))[0]
 
 
 def materialize_counting(df: DataFrame, condition: Column,
                          keep: list[str] | None = None) -> tuple[DataFrame, int]:
     """``materialize`` that also returns how many rows met ``condition``."""
-    return write_counting(df, _state_path(df), condition, keep)
+    return write_counting(df, scratch_path(df.sparkSession), condition, keep)
 
 
 def _remove(spark, path: str) -> None:
@@ -97,7 +96,7 @@ class RoundStore:
     def save(self, df: DataFrame, index: int, condition: Column,
              keep: list[str]) -> tuple[DataFrame, int]:
         """Write round ``index``; return it and how many of its rows met ``condition``."""
-        path = _state_path(df) if self.folder is None else self._path(index)
+        path = scratch_path(df.sparkSession) if self.folder is None else self._path(index)
         saved, n = write_counting(df, path, condition, keep)
         if self._written is not None and not self.keep_history:
             _remove(df.sparkSession, self._written)
