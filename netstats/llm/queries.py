@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netstats.llm import (chat, chunk_encoding, exact_dedup, length_histogram, licences, packing,
-                          phrases, simhash, topk_search, toxicity, url_trust)
-from netstats.operators.iterate import materialize
+from netstats.llm import (chat, chunk_encoding, exact_dedup, length_histogram, licences, merkle,
+                          packing, phrases, simhash, topk_search, toxicity, url_trust, warc)
+from netstats.operators.iterate import materialize, scratch_path
 
 ALLOWED_URLS = ["example.net/en/", "org/fr/"]
 BLOCKED_URLS = ["net/", "example.com/de/"]
@@ -98,3 +98,18 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases that belong together most in each language."""
     return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, then list what the archives hold, page by page."""
+    archives = warc.write_archives(_table(spark, folder, "pages"), scratch_path(spark))
+    return warc.read_archives(archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document, tried on a fifth of them with their capitals changed."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return merkle.manifest(_table(spark, folder, "documents"), claimed=F.when(
+        changed, F.translate("text", upper, upper.lower())).otherwise(F.col("text")))
