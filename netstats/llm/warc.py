@@ -37,6 +37,7 @@ MIN_SHARED = 100  # bytes; shorter content is not worth a reference
 PACKAGE_BYTES = 1 << 30  # a package is closed beyond this size
 PACKAGE_RECORDS = 100_000  # or this many records, whose index waits in memory
 RUN_BYTES = 8 << 20  # records read at once
+TASK_BYTES = 128 << 20  # records read by one task
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:page:"
@@ -201,4 +202,7 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
 
     runs = archives.select("path", "bytes").mapInArrow(
         _record_runs, "path string, start long, lengths array<long>")
-    return runs.repartition("path", "start").mapInArrow(run, RECORD)
+    # The rows that name the runs are tiny, so the number of tasks follows from what they will read.
+    total = archives.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(total // TASK_BYTES, archives.sparkSession.sparkContext.defaultParallelism)
+    return runs.repartition(tasks, "path", "start").mapInArrow(run, RECORD)
