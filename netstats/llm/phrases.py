@@ -24,6 +24,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,7 @@ class Shard:
             rows += [number[coded.indices.to_numpy()], np.zeros(1, np.int64)]
             langs += [lang] * len(known)
             names += known
+        self.words.clear()  # an index needs the memory
         return np.concatenate(rows), langs, names
 
 
@@ -91,8 +93,8 @@ def _shards(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[Sha
             for words in split_words(text.as_py()):
                 shard.add(lang, words)
                 if shard.size >= SHARD_WORDS:
-                    yield shard, 1
                     last = shard.words[lang][1 - depth:]
+                    yield shard, 1
                     shard = Shard()
                     shard.add(lang, last)
                     yield shard, -1
@@ -157,25 +159,28 @@ def count_phrases(texts: DataFrame, bitmap: np.ndarray, bits: int = FILTER_BITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, sign in _shards(batches, LONGEST):
+            totals = {lang: len(words) - words.count(BREAK) for lang, words in shard.words.items()}
             row, langs, names = shard.numbered()
             hashes = _word_hashes(langs, names)
             common = known(hashes)
-            totals = {lang: len(words) - words.count(BREAK) for lang, words in shard.words.items()}
             # A phrase has no rare word, so rare words only separate phrases here.
             levels = PhraseIndex(np.where(common[row], row, 0), LONGEST).enumerate(
                 LONGEST, lambda left, right: known(_pair_hash(hashes[left], hashes[right])))
-            yield _rows(list(totals), [None] * len(totals), 0, np.array(list(totals.values())) * sign)
+            yield _rows(pa.array(totals, pa.string()), pa.nulls(len(totals), pa.string()), 0,
+                        np.array(list(totals.values()), np.int64) * sign)
+            langs, names = pa.array(langs), pa.array(names, pa.binary())
             for length, level in enumerate(levels, 1):
-                phrases = [b" ".join([names[w] for w in words]) for words in level.words.tolist()]
-                yield _rows([langs[w] for w in level.words[:, 0]], phrases, length, level.count * sign)
+                words = [names.take(pa.array(column)) for column in level.words.T]
+                yield _rows(langs.take(pa.array(level.words[:, 0])),
+                            pc.binary_join_element_wise(*words, b" ").cast(pa.string()), length,
+                            level.count * sign)
 
     return texts.mapInArrow(run, "lang string, phrase string, length int, n long")
 
 
-def _rows(langs: list[str], phrases: list[bytes | None], length: int, counts: np.ndarray) -> pa.RecordBatch:
+def _rows(langs: pa.Array, phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-         pa.array([length] * len(langs), pa.int32()), pa.array(counts, pa.int64())],
+        [langs, phrases, pa.array(np.full(len(counts), length, np.int32)), pa.array(counts)],
         ["lang", "phrase", "length", "n"])
 
 
