@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netstats.functions.text import normalize_name
+from netstats.operators import circles
 from netstats.plans import inputs
 from netstats.plans.inputs import DEFAULT_CITY
 from netstats.sources.receipts import receipt_reason
@@ -412,3 +413,34 @@ def recover_missing_donors(spark: SparkSession, folder: str) -> DataFrame:
     return missing.join(known, "normal", "left").select(
         "entry_id", "recipient_id", "donor_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_matches"),
         F.when(F.col("n") == 1, F.col("only")).alias("donor_id"))
+
+
+def money_circles(spark: SparkSession, folder: str, max_people: int = 5) -> DataFrame:
+    """Money that comes back to its giver: gifts in date order that form a circle of people."""
+    return circles.money_circles(inputs.valid_receipts(
+        spark, folder, ["donor_id", "recipient_id", "donation_date", "amount"]), max_people)
+
+
+def income_by_office_party_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign income by office, party and state, with every subtotal and the grand total.
+
+    The receipts are summed once per combination of values; all subtotals are
+    drawn from these few sums. Distinct donors are merged as sketches, exact up
+    to 4,096 and with a standard error of about 1.6% beyond.
+    """
+    kept = ["office", "party", "state"]
+    r = inputs.valid_receipts(spark, folder, ["recipient_id", "donor_id", "city_code", "amount"])
+    candidates = _registered(spark, folder).select(F.col("tax_id").alias("recipient_id"), "office", "party")
+    towns = read_table(spark, folder, "municipalities").select("city_code", "state")
+    per_recipient = r.groupBy("recipient_id", "city_code").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").cast(MONEY_SUM).alias("amount"),
+        F.theta_sketch_agg("donor_id", 12).alias("donors"))
+    cells = (per_recipient.join(candidates, "recipient_id", "left").join(towns, "city_code", "left")
+             .groupBy(*kept).agg(F.sum("n").alias("n"), F.sum("amount").cast(MONEY_SUM).alias("amount"),
+                                 F.theta_union_agg("donors", 12).alias("donors")))
+    added_up = [F.grouping(c).cast("boolean").alias(f"all_{plural}")
+                for c, plural in zip(kept, ("offices", "parties", "states"), strict=True)]
+    return cells.cube(*kept).agg(
+        *added_up, F.sum("n").cast("bigint").alias("n_receipts"),
+        F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
+        F.theta_sketch_estimate(F.theta_union_agg("donors", 12)).cast("bigint").alias("n_donors"))

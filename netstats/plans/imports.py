@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netstats.functions.text import drop_trailing_cr
 from netstats.plans.inputs import scratch_folder
 from netstats.sources import donation_lines, registry
 from netstats.sources.saved_tables import save_table
@@ -63,3 +64,20 @@ def import_source_files(spark: SparkSession, candidate_files: str, donation_file
             .select(F.lit(kind).alias("kind"), "source_file", "n_lines", "n_accepted",
                     (F.col("n_lines") - F.col("n_accepted")).alias("n_rejected"), "total_amount"))
     return counts[0].unionByName(counts[1])
+
+
+def delivery_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Lines that two deliveries hold a different number of times.
+
+    Both hold ``(source_file, line)``. Returns ``(source_file, line, n_before,
+    n_after)``; a changed line is one removed and one added. A trailing carriage
+    return doesn't count. Repeats are counted before the exchange, so a line that
+    fills much of a file stays cheap.
+    """
+    def counted(lines: DataFrame, before: int, after: int) -> DataFrame:
+        return lines.select("source_file", drop_trailing_cr(F.col("line")).alias("line"),
+                            F.lit(before).alias("before"), F.lit(after).alias("after"))
+
+    return (counted(earlier, 1, 0).unionByName(counted(later, 0, 1)).groupBy("source_file", "line")
+            .agg(F.sum("before").alias("n_before"), F.sum("after").alias("n_after"))
+            .where("n_before <> n_after"))

@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netstats.operators import (clustering, community, components, degree, influence, mixing, paths,
-                                resilience)
+from netstats.operators import (brokers, clustering, community, components, core, degree, influence, mixing,
+                                paths, patterns, reach, resilience, routes)
 from netstats.operators.graph import Graph, clean_graph, outsiders
 from netstats.plans import inputs
 from netstats.plans.inputs import DEFAULT_CITY
@@ -301,3 +301,39 @@ def party_versus_community_fit(spark: SparkSession, folder: str, city: str = DEF
     g = _graph(spark, folder, city)
     members = community.label_propagation(g, max_iter).where(F.col("party").isNotNull())
     return community.grouping_fit(members, g.edges, {"community": "label", "party": "party"})
+
+
+def network_brokers(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Members of a city's network by how many shortest donation paths between others run through them."""
+    return brokers.betweenness(_graph(spark, folder, city))
+
+
+def three_person_patterns(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """How often each way of linking three members occurs in a city's network."""
+    return patterns.three_vertex_patterns(_graph(spark, folder, city))
+
+
+def network_core(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep everyone in the national network sits in its densely connected middle."""
+    return core.core_numbers(inputs.donation_edges(spark, folder))
+
+
+def donor_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of how many people each member's money can reach nationally, and how closely."""
+    return reach.reach(inputs.donation_edges(spark, folder))
+
+
+def strongest_money_routes(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """The strongest route from one donor to everyone their money can reach.
+
+    An edge is the shorter the larger its amount, so a route is strong through
+    large gifts and few hands. Without ``source`` it starts from the donor with
+    the most distinct recipients (ties to the larger total, then the smaller id).
+    """
+    edges = inputs.donation_edges(spark, folder)
+    if source is None:
+        widest = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+                  .orderBy(F.desc("n"), F.desc("total"), "src").first())
+        source = widest and widest["src"]
+    return routes.shortest_routes(edges.where("amount > 0").select(
+        "src", "dst", (F.lit(1.0) / F.col("amount").cast("double")).alias("length")), source)

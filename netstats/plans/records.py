@@ -19,6 +19,7 @@ from netstats.plans.inputs import scratch_folder
 from netstats.sources import amendments, receipts, registry, status
 from netstats.sources.saved_tables import extend_table, save_table
 from netstats.sources.tables import read_table
+from netstats.streaming import corrections
 from netstats.streaming import receipts as stream
 
 
@@ -105,7 +106,7 @@ def receipts_stream_ingest(spark: SparkSession, folder: str, output: str | None
                            ) -> DataFrame:
     """Ingest the receipts feed into the valid-receipts table, exactly once."""
     output = output or scratch_folder(spark, "receipts_stream_ingest")
-    stream.ingest_receipts(stream.receipt_stream(spark, stream.receipts_path(folder)),
+    stream.ingest_receipts(stream.receipt_stream(spark, stream.stream_path(folder)),
                            output, os.path.join(output, "_checkpoint"))
     return stream.read_ingested(spark, output)
 
@@ -114,7 +115,7 @@ def incremental_network_refresh(spark: SparkSession, folder: str, output: str |
                                 ) -> DataFrame:
     """Keep the merged edge table current from the receipts feed."""
     output = output or scratch_folder(spark, "incremental_network_refresh")
-    stream.refresh_edges(stream.receipt_stream(spark, stream.receipts_path(folder)),
+    stream.refresh_edges(stream.receipt_stream(spark, stream.stream_path(folder)),
                          output, os.path.join(output, "_checkpoint"))
     return stream.read_edges(spark, output)
 
@@ -123,7 +124,7 @@ def daily_receipts_by_city(spark: SparkSession, folder: str, output: str | None
                            ) -> DataFrame:
     """Running totals per municipality and donation day from the receipts feed."""
     output = output or scratch_folder(spark, "daily_receipts_by_city")
-    stream.refresh_daily_totals(stream.receipt_stream(spark, stream.receipts_path(folder)),
+    stream.refresh_daily_totals(stream.receipt_stream(spark, stream.stream_path(folder)),
                                 output, os.path.join(output, "_checkpoint"))
     return stream.read_daily_totals(spark, output, read_table(spark, folder, "municipalities"))
 
@@ -133,6 +134,25 @@ def windowed_receipts_with_watermark(spark: SparkSession, folder: str,
                                      window: str = "1 day") -> DataFrame:
     """Daily event-time totals of the feed; filings later than the watermark are dropped."""
     output = output or scratch_folder(spark, "windowed_receipts_with_watermark")
-    stream.write_windowed_totals(stream.receipt_stream(spark, stream.receipts_path(folder)),
+    stream.write_windowed_totals(stream.receipt_stream(spark, stream.stream_path(folder)),
                                  output, os.path.join(output, "_checkpoint"), lateness, window)
     return stream.read_windowed_totals(spark, output)
+
+
+def gift_bursts(spark: SparkSession, folder: str, max_gap_days: int = 1, output: str | None = None) -> DataFrame:
+    """Bursts of gifts to one candidate from the receipts feed, late gifts included."""
+    output = output or scratch_folder(spark, "gift_bursts")
+    stream.refresh_gift_days(stream.receipt_stream(spark, stream.stream_path(folder)),
+                             output, os.path.join(output, "_checkpoint"))
+    return stream.read_bursts(spark, output, max_gap_days)
+
+
+def corrections_matched_live(spark: SparkSession, folder: str, max_days: int = 30,
+                             output: str | None = None) -> DataFrame:
+    """Each correction with the receipts it can mean, from both feeds; the rest came too late or match nothing."""
+    output = output or scratch_folder(spark, "corrections_matched_live")
+    corrections.match_corrections(
+        stream.receipt_stream(spark, stream.stream_path(folder)),
+        corrections.amendment_stream(spark, stream.stream_path(folder, "receipt_amendments")),
+        output, os.path.join(output, "_checkpoint"), max_days)
+    return corrections.read_matches(spark, output)

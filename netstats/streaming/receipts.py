@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,7 +40,7 @@ MERGE_EVERY = 16
 def receipt_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
     """The receipts feed at ``path`` (a Parquet file, folder or glob) as a stream."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     reader = spark.readStream.schema(SCHEMAS["donation_receipts"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -50,7 +50,7 @@ def receipt_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     # The de-duplication state holds every entry_id seen, so keep it in
     # RocksDB (off-heap, spills to local disk, checkpointed incrementally)
     # unless the session already chose a state store.
@@ -90,7 +90,8 @@ def _merge_batches(spark: SparkSession, output: str, batch_id: int,
             _batch_path(output, MERGED_DIR, batch_id))
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a query has stopped, and raise what stopped it."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -110,7 +111,7 @@ def ingest_receipts(stream: DataFrame, output: str, checkpoint: str) -> None:
 
     query = (_typed_once(stream).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(query)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
@@ -140,7 +141,7 @@ def refresh_edges(stream: DataFrame, output: str, checkpoint: str,
 
     query = (_typed_once(stream).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(query)
 
 
 def read_edges(spark: SparkSession, output: str) -> DataFrame:
@@ -166,7 +167,7 @@ def refresh_daily_totals(stream: DataFrame, output: str, checkpoint: str,
 
     query = (_typed_once(stream).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(query)
 
 
 def read_daily_totals(spark: SparkSession, output: str, municipalities: DataFrame) -> DataFrame:
@@ -179,6 +180,43 @@ def read_daily_totals(spark: SparkSession, output: str, municipalities: DataFram
                     "n_donors"))
 
 
+def _gifts_per_day(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("recipient_id", "donation_date", "donor_id").agg(
+        F.sum("n").alias("n"), F.sum("amount").cast("decimal(28,2)").alias("amount"))
+
+
+def refresh_gift_days(stream: DataFrame, output: str, checkpoint: str, merge_every: int = MERGE_EVERY) -> None:
+    """Per-batch contributions ``(recipient_id, donation_date, donor_id, n, amount)`` of valid, dated filings."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where(F.col("reason").isNull() & F.col("donation_date").isNotNull())
+        (_gifts_per_day(dated.withColumn("n", F.lit(1).cast("bigint")))
+         .write.mode("overwrite").parquet(_batch_path(output, VALID_DIR, batch_id)))
+        _merge_batches(batch.sparkSession, output, batch_id, _gifts_per_day, merge_every)
+
+    run_to_end(_typed_once(stream).writeStream.foreachBatch(write)
+               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_bursts(spark: SparkSession, output: str, max_gap_days: int = 1) -> DataFrame:
+    """Each recipient's runs of gifts without a gap of more than ``max_gap_days`` days.
+
+    Bursts are drawn from all days with gifts, so a late gift that closes a gap
+    joins the bursts on both sides. Days are told apart before recipients are
+    sorted, so a popular recipient has no more rows than the campaign has days.
+    """
+    gifts = _gifts_per_day(_contributions(spark, output))
+    days = gifts.select("recipient_id", "donation_date").distinct()
+    in_order = Window.partitionBy("recipient_id").orderBy("donation_date")
+    before = F.lag("donation_date").over(in_order)
+    starts = F.when(before.isNull() | (F.date_diff("donation_date", before) > max_gap_days), F.col("donation_date"))
+    bursts = (days.withColumn("start", starts)
+              .withColumn("first_date", F.last("start", ignorenulls=True).over(in_order)).drop("start"))
+    return (gifts.join(bursts, ["recipient_id", "donation_date"]).groupBy("recipient_id", "first_date")
+            .agg(F.max("donation_date").alias("last_date"), F.sum("n").cast("bigint").alias("n_receipts"),
+                 F.count_distinct("donor_id").alias("n_donors"),
+                 F.sum("amount").cast("decimal(28,2)").alias("total_amount")))
+
+
 def windowed_totals(stream: DataFrame, lateness: str = "15 days",
                     window: str = "1 day") -> DataFrame:
     """Event-time windows of valid receipts, by donation day, with a watermark.
@@ -211,7 +249,7 @@ def write_windowed_totals(stream: DataFrame, output: str, checkpoint: str,
     query = (windowed_totals(stream, lateness, window).writeStream.outputMode("update")
              .foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run(query)
+    run_to_end(query)
 
 
 def read_windowed_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -222,12 +260,12 @@ def read_windowed_totals(spark: SparkSession, output: str) -> DataFrame:
             .select("window_start", "window_end", "t.n_receipts", "t.total_amount"))
 
 
-def receipts_path(folder: str) -> str:
-    """Stream source path of the receipts table of ``folder``.
+def stream_path(folder: str, table: str = "donation_receipts") -> str:
+    """Stream source path of a table of ``folder``, by default the receipts.
 
     A streaming file source lists a folder or a glob; the table is one file,
     so it is named through a glob that matches exactly that file.
     """
-    path = table_path(folder, "donation_receipts")
+    path = table_path(folder, table)
     return path[:-1] + "[" + path[-1] + "]"
 

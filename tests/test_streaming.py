@@ -88,7 +88,7 @@ def test_windows_of_one_batch_hold_every_dated_receipt(spark, data_root):
              for r in inputs.valid_receipts(spark, folder, ["donation_date", "amount"])
              .where(F.col("donation_date").isNotNull()).groupBy("donation_date")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")).collect()}
-    source = stream.receipt_stream(spark, stream.receipts_path(folder))
+    source = stream.receipt_stream(spark, stream.stream_path(folder))
     assert _windows(spark, source, "15 days") == exact
 
 
