@@ -29,10 +29,21 @@ def drop_trailing_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
+def _odd_quotes(text: Column) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))) % 2 == 1
+
+
 def split_delimited(line: Column) -> Column:
-    """Split a ';' record with double-quote quoting into its raw fields (still quoted)."""
-    return F.regexp_extract_all(F.concat(drop_trailing_cr(line), F.lit(";")),
-                                F.lit(FIELD_PATTERN), 1)
+    """Split a ';' record with double-quote quoting into its raw fields (still quoted).
+
+    A quote that is never closed ends with the line, so it takes in the rest of it.
+    """
+    fields = F.regexp_extract_all(F.concat(drop_trailing_cr(line), F.lit(";")), F.lit(FIELD_PATTERN), 1)
+    unclosed = F.array_position(F.transform(fields, lambda f: f.startswith('"') & _odd_quotes(f)), F.lit(True)) \
+        .cast("int")
+    rest = F.concat(F.array_join(F.slice(fields, unclosed, F.size(fields)), ";"), F.lit('"'))
+    return F.when(_odd_quotes(line) & (unclosed > 0),
+                  F.concat(F.slice(fields, F.lit(1), unclosed - 1), F.array(rest))).otherwise(fields)
 
 
 def unquote(field: Column) -> Column:

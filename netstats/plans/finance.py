@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from netstats.functions.text import normalize_name
 from netstats.operators import circles
+from netstats.operators.iterate import materialize
 from netstats.plans import inputs
 from netstats.plans.inputs import DEFAULT_CITY
 from netstats.sources.receipts import receipt_reason
@@ -262,10 +263,8 @@ def shared_donor_pairs(spark: SparkSession, folder: str, city: str = DEFAULT_CIT
     pairs are spread over many tasks instead of one. Donors with few seeds
     keep one block and are not replicated.
     """
-    from netstats.plans.network import candidate_vertices
-    seeds = candidate_vertices(spark, folder, city).select("id")
-    m = inputs.donation_edges(spark, folder).join(
-        seeds.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    seeds, merged = inputs.city_tables(spark, folder, city)
+    m = materialize(merged.join(seeds.select(F.col("id").alias("dst")), "dst", "left_semi"))
     # A seed with too few donors is in no pair, nor is a donor with one seed.
     funded = (m.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_shared).select("dst"))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netstats.operators.graph import Graph, clean_graph, dedup_vertices, merge_edges
+from netstats.operators.iterate import materialize
 from netstats.session import ensure_checkpoint_dir
-from netstats.sources.receipts import parse_donation_receipts
+from netstats.sources.receipts import parse_donation_receipts, valid_filings
 from netstats.sources.registry import parse_candidacy_lines
 from netstats.sources.tables import read_table
 
@@ -46,9 +47,20 @@ def donation_edges(spark: SparkSession, folder: str) -> DataFrame:
     return merge_edges(valid_receipts(spark, folder, EDGE_COLUMNS))
 
 
+def city_tables(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> tuple[DataFrame, DataFrame]:
+    """A city's seeds and all merged edges, for jobs that join them several times.
+
+    The registry and the receipts are read and parsed once: the seeds, and the
+    few columns that edges need, are written and read back. Edges are merged
+    later, after each join has left only those that touch the city.
+    """
+    filings = materialize(valid_filings(read_table(spark, folder, "donation_receipts"), EDGE_COLUMNS))
+    return materialize(seeds(candidacies(spark, folder, city))), merge_edges(filings.distinct())
+
+
 def city_graph(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> Graph:
     """The clean one-hop donation network around the candidates of one city."""
-    return clean_graph(seeds(candidacies(spark, folder, city)), donation_edges(spark, folder))
+    return clean_graph(*city_tables(spark, folder, city))
 
 
 def registry_graph(spark: SparkSession, folder: str) -> Graph:

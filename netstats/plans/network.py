@@ -60,23 +60,18 @@ def _save(df: DataFrame, output: str | None, name: str) -> DataFrame:
 def clean_network_vertices(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
                            output: str | None = None) -> DataFrame:
     """Vertices of the city's clean network, seeds plus one-hop outsiders, as table ``vertices``."""
-    return _save(clean_graph(candidate_vertices(spark, folder, city),
-                             inputs.donation_edges(spark, folder), materialized=False).vertices,
+    return _save(clean_graph(*inputs.city_tables(spark, folder, city), materialized=False).vertices,
                  output, "vertices")
 
 
 def clean_network_edges(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
                         output: str | None = None) -> DataFrame:
     """Edges of the city's clean network, merged edges with both ends in it, as table ``edges``."""
-    return _save(clean_graph(candidate_vertices(spark, folder, city),
-                             inputs.donation_edges(spark, folder), materialized=False).edges,
-                 output, "edges")
+    return _save(_graph(spark, folder, city).edges, output, "edges")
 
 
 def network_size(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
-    g = clean_graph(candidate_vertices(spark, folder, city), inputs.donation_edges(spark, folder),
-                    materialized=False)
-    return degree.graph_size(g)
+    return degree.graph_size(_graph(spark, folder, city))
 
 
 def vertex_adjacency(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -202,9 +197,7 @@ def city_network_summary(spark: SparkSession, folder: str, city: str = DEFAULT_C
 
 def network_dot_lines(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
                       name: str | None = None) -> DataFrame:
-    g = clean_graph(candidate_vertices(spark, folder, city), inputs.donation_edges(spark, folder),
-                    materialized=False)
-    return dot_lines(g, city if name is None else name)
+    return dot_lines(_graph(spark, folder, city), city if name is None else name)
 
 
 def vertex_profile(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,

@@ -47,12 +47,15 @@ def parse_donation_receipts(raw: DataFrame, columns: list[str] | None = None) ->
     ``columns`` names the columns a caller needs (``entry_id`` is always kept),
     so that long free text is neither read nor shuffled when it is not used.
     """
-    wanted = ["entry_id"] + [c for c in (columns or VALID_COLUMNS) if c != "entry_id"]
     # Copies of a filing are identical rows, so a hash ``distinct`` over the
     # kept columns removes them with map-side partial aggregation.
-    return (typed_receipts(raw).where(F.col("reason").isNull())
-            .select(*wanted)
-            .distinct())
+    return valid_filings(raw, columns).distinct()
+
+
+def valid_filings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The same rows as ``parse_donation_receipts``, but repeated filings stay: no exchange is needed."""
+    wanted = ["entry_id"] + [c for c in (columns or VALID_COLUMNS) if c != "entry_id"]
+    return typed_receipts(raw).where(F.col("reason").isNull()).select(*wanted)
 
 
 def donation_receipt_rejects(raw: DataFrame) -> DataFrame:

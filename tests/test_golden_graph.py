@@ -1,8 +1,13 @@
 """Every graph operator on one small graph whose statistics were worked out by hand."""
 
+import hashlib
+from decimal import Decimal
+
 import pytest
 
 from netstats.operators import clustering, community, components, degree, mixing, paths
+from netstats.operators.graph import Graph
+from netstats.sources.dot import export_dot
 from tests.graphs import golden_graph, pad
 
 
@@ -87,3 +92,27 @@ def test_label_propagation(g):
     major = community.community_majority(labeled).collect()
     assert [(r.label, r.party, r.occurrences, r.size) for r in major] == \
         [(pad(1), "PA", 2, 4)]
+
+
+def test_landmarks_are_the_first_in_hash_order(g):
+    # MD5 of '42:<id>' begins with these digits, smallest first.
+    order = sorted((hashlib.md5(f"42:{pad(i)}".encode()).hexdigest(), pad(i)) for i in range(1, 10))
+    found = [tuple(r) for r in paths.sample_landmarks(g, n=4).orderBy("rank").collect()]
+    assert found == [(vertex, rank) for rank, (_, vertex) in enumerate(order[:4], 1)]
+
+
+def test_dot_document(spark, tmp_path):
+    vertices = spark.createDataFrame([("1", 'ANA "A"'), ("2", "B\\C"), ("3", None), ("4", "ALONE")],
+                                     "id string, name string")
+    edges = spark.createDataFrame([("1", "2", Decimal("1500.50")), ("3", "1", Decimal(7))],
+                                  "src string, dst string, amount decimal(28,2)")
+    export_dot(Graph(vertices, edges), "A CITY", str(tmp_path))
+    files = sorted(tmp_path.glob("version=1/part-*"))
+    assert "".join(f.read_text() for f in files) == """digraph "A CITY" {
+  "1" [label="ANA \\"A\\""];
+  "2" [label="B\\\\C"];
+  "3";
+  "1" -> "2" [label="1500.50"];
+  "3" -> "1" [label="7.00"];
+}
+"""

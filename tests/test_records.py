@@ -38,6 +38,14 @@ def tables(spark):
     return write
 
 
+@pytest.mark.parametrize(("line", "expected"), [
+    ('"a";"JOSE;b;c', ["a", "JOSE;b;c"]), ('"a";"', ["a", ""]), ('a;"b ""c"";d\r', ["a", 'b "c";d']),
+    ('"a;b";c"d;e', ["a;b", 'c"d', "e"]), ('"a";"b;"";c";', ["a", 'b;";c', ""]), ("", [""])])
+def test_an_unclosed_quote_ends_with_its_line(spark, line, expected):
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(F.transform(split_delimited(F.col("line")), unquote)).first()[0] == expected
+
+
 def test_a_very_long_quoted_field_is_split(spark):
     long = "x;" * 100_000
     df = spark.createDataFrame([(f'"{long}";"a ""b""";c',)], "line string")
