@@ -30,32 +30,26 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([\\<\[\]])\\", "$1")
 
 
-def _merged(turns: Column) -> Column:
-    """Blocks of adjacent turns of one role: ``array<struct<role, texts>>``."""
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        longer = F.struct(turn["role"].alias("role"),
-                          F.concat(last["texts"], F.array(turn["text"])).alias("texts"))
-        fresh = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        return F.when(last["role"] == turn["role"],
-                      F.concat(F.slice(blocks, 1, F.greatest(F.size(blocks) - 1, F.lit(0))),
-                               F.array(longer))) \
-            .otherwise(F.concat(blocks, F.array(fresh)))
-
-    empty = F.array().cast("array<struct<role:string,texts:array<string>>>")
-    return F.aggregate(turns, empty, add)
-
-
-def _segments(block: Column, learn: str) -> Column:
-    """A block's pieces of text in order, each marked as learned or not."""
+def _segments(turns: Column, learn: str) -> Column:
+    """The pieces of a conversation in order, each marked as learned or not.
+
+    A turn whose role differs from the one before closes that block and opens its
+    own; the others continue the block. So each turn is looked at once.
+    """
     def piece(text: Column, learned: Column) -> Column:
         return F.struct(text.alias("text"), learned.alias("learned"))
 
-    header = F.concat(F.lit(OPEN), block["role"], F.lit(AFTER_ROLE))
-    texts = F.transform(block["texts"], lambda text, i: F.array(
-        piece(F.when(i == 0, header).otherwise(F.lit(BETWEEN)), F.lit(False)),
-        piece(text, block["role"] == learn)))
-    return F.concat(F.flatten(texts), F.array(piece(F.lit(CLOSE), F.lit(False))))
+    def fixed(text: Column) -> Column:
+        return piece(text, F.lit(False))
+
+    def of_turn(turn: Column, i: Column) -> Column:
+        text = piece(turn["text"], turn["role"] == learn)
+        header = fixed(F.concat(F.lit(OPEN), turn["role"], F.lit(AFTER_ROLE)))
+        return F.when(i == 0, F.array(header, text)) \
+            .when(turn["role"] == F.get(turns, i - 1)["role"], F.array(fixed(F.lit(BETWEEN)), text)) \
+            .otherwise(F.array(fixed(F.lit(CLOSE)), header, text))
+
+    return F.concat(F.flatten(F.transform(turns, of_turn)), F.array(fixed(F.lit(CLOSE))))
 
 
 def format_conversations(turns: DataFrame, learn: str = "assistant") -> DataFrame:
@@ -70,8 +64,7 @@ def format_conversations(turns: DataFrame, learn: str = "assistant") -> DataFram
 
     gathered = (turns.select("conv_id", F.struct("turn", clean("role"), clean("text")).alias("t"))
                 .groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("turns")))
-    pieces = gathered.select("conv_id", F.flatten(F.transform(
-        _merged(F.col("turns")), lambda block: _segments(block, learn))).alias("segments"))
+    pieces = gathered.select("conv_id", _segments(F.col("turns"), learn).alias("segments"))
     return pieces.select("conv_id", F.array_join("segments.text", "").alias("formatted"), "segments")
 
 

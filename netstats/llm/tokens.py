@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -19,6 +21,12 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
                  r"|\s++$|\s+(?!\S)|\s")
 
+# White space of this length before a word is split off by hand, since the
+# pattern would run out of stack on some hundred thousand characters.
+LONG_SPACE = 1 << 16
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_BEFORE_WORD = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{LONG_SPACE},}}+(?=.)", re.DOTALL)
+
 
 def tokenizer_path(path: str | None = None) -> str:
     """``path``, or the default file in the folder named by ``TOKENIZER_DIR``.
@@ -55,6 +63,14 @@ def load_encoding(path: str) -> tiktoken.Encoding:
                              mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode(encoding: tiktoken.Encoding, text: str | None):
+def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Ids of a whole text as a uint32 array; special tokens written in it count as such."""
-    return encoding.encode_to_numpy(text or "", allowed_special="all")
+    text = text or ""
+    parts, start = [], 0
+    for space in _BEFORE_WORD.finditer(text) if len(text) > LONG_SPACE else ():
+        # The last white space of a run goes with the word behind it, but not with a special token.
+        if not text.startswith(tuple(encoding.special_tokens_set), space.end()):
+            parts.append(text[start:space.end() - 1])
+            start = space.end() - 1
+    ids = [encoding.encode_to_numpy(part, allowed_special="all") for part in (*parts, text[start:])]
+    return ids[0] if len(ids) == 1 else np.concatenate(ids)
