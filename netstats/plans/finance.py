@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netstats.functions.text import normalize_name
-from netstats.operators import circles
+from netstats.operators import circles, odds
 from netstats.operators.iterate import materialize
 from netstats.plans import inputs
 from netstats.plans.inputs import DEFAULT_CITY
@@ -443,3 +443,28 @@ def income_by_office_party_state(spark: SparkSession, folder: str) -> DataFrame:
         *added_up, F.sum("n").cast("bigint").alias("n_receipts"),
         F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
         F.theta_sketch_estimate(F.theta_union_agg("donors", 12)).cast("bigint").alias("n_donors"))
+
+
+def election_odds_by_support(spark: SparkSession, folder: str) -> DataFrame:
+    """How the odds of election go with office, gender, income, donors and recipients, each beside the others."""
+    income = (inputs.valid_receipts(spark, folder, ["recipient_id", "amount"])
+              .groupBy(F.col("recipient_id").alias("tax_id")).agg(F.sum("amount").cast("double").alias("sum")))
+    ends = inputs.donation_edges(spark, folder).select(F.explode(F.array(
+        F.struct(F.col("dst").alias("tax_id"), F.lit(1).alias("d"), F.lit(0).alias("r")),
+        F.struct(F.col("src").alias("tax_id"), F.lit(0).alias("d"), F.lit(1).alias("r")))).alias("e"))
+    links = ends.groupBy("e.tax_id").agg(F.sum("e.d").alias("d"), F.sum("e.r").alias("r"))
+
+    def grown(column: str) -> F.Column:
+        return F.log1p(F.coalesce(column, F.lit(0)).cast("double"))
+
+    candidates = registry_details(inputs.candidacies(spark, folder), ["office", "gender", "status"])
+    rows = (candidates.where("status IS NOT NULL").join(income, "tax_id", "left").join(links, "tax_id", "left")
+            .select(F.coalesce(F.col("office") == "VEREADOR", F.lit(False)).cast("int").alias("council"),
+                    F.coalesce(F.col("gender") == "FEMININO", F.lit(False)).cast("int").alias("woman"),
+                    grown("sum").alias("income"), grown("d").alias("donors"), grown("r").alias("recipients"),
+                    ((F.col("status") == "ELEITO") | F.col("status").startswith("ELEITO ")).cast("int")
+                    .alias("elected")))
+    terms = ["council", "woman", "income", "donors", "recipients"]
+    weights = odds.fit_log_odds(rows, terms, "elected")
+    return spark.createDataFrame([(t, None if weights is None else math.exp(weights[t])) for t in ["base", *terms]],
+                                 "term string, odds_ratio double")

@@ -14,13 +14,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netstats.operators import (brokers, clustering, community, components, core, degree, influence, mixing,
-                                paths, patterns, reach, resilience, routes)
+from netstats.operators import (brokers, clustering, community, components, core, degree, growth, influence,
+                                mixing, paths, patterns, reach, resilience, routes)
 from netstats.operators.graph import Graph, clean_graph, outsiders
 from netstats.plans import inputs
 from netstats.plans.inputs import DEFAULT_CITY
 from netstats.plans.summary import SUMMARY_COLUMNS, network_summary
+from netstats.operators.iterate import materialize
 from netstats.sources.dot import dot_lines
+from netstats.sources.receipts import valid_filings
 from netstats.sources.saved_tables import save_table
 from netstats.sources.tables import read_table
 
@@ -330,3 +332,27 @@ def strongest_money_routes(spark: SparkSession, folder: str, source: str | None
         source = widest and widest["src"]
     return routes.shortest_routes(edges.where("amount > 0").select(
         "src", "dst", (F.lit(1.0) / F.col("amount").cast("double")).alias("length")), source)
+
+
+def city_network_growth(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
+                        n: int = 400, seed: int = 42) -> DataFrame:
+    """A city's headline statistics as they stood at the end of each week of the campaign.
+
+    Weeks end on Sunday, and each one with a dated gift in any city has a row.
+    """
+    dated = valid_filings(read_table(spark, folder, "donation_receipts"),
+                          ["donor_id", "recipient_id", "donation_date"]).where("donation_date IS NOT NULL")
+    firsts = materialize(dated.groupBy(F.col("donor_id").alias("src"), F.col("recipient_id").alias("dst"))
+                         .agg(F.min("donation_date").alias("first"), F.collect_set(_sunday("donation_date"))
+                              .alias("weeks")))
+    weeks = firsts.select(F.explode("weeks").alias("week_end")).distinct()
+    links = firsts.where("src <> dst").select("src", "dst", _sunday("first").alias("since"))
+    moments = [row["week_end"] for row in weeks.collect()]  # as many as the campaign has weeks
+    g = growth.growing_graph(candidate_vertices(spark, folder, city), links, moments, "week_end")
+    return (weeks.join(network_summary(g, n, seed), "week_end", "left")
+            .fillna(0, ["n_vertices", "n_edges"]).select("week_end", *SUMMARY_COLUMNS))
+
+
+def _sunday(day: str) -> F.Column:
+    """The Sunday that ends a day's week."""
+    return F.next_day(F.date_sub(day, 1), "Sunday")

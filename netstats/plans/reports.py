@@ -17,10 +17,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netstats.functions.text import strip
 from netstats.operators import chance, clustering, community, mixing, paths
 from netstats.operators.graph import Graph, clean_graph, merge_edges
 from netstats.operators.iterate import RoundStore
-from netstats.plans import inputs
+from netstats.plans import finance, inputs, records
 from netstats.plans.inputs import DEFAULT_CITY, scratch_folder
 from netstats.plans.summary import SUMMARY_COLUMNS, network_summary
 from netstats.sources import amendments
@@ -132,3 +133,39 @@ def network_versus_chance(spark: SparkSession, folder: str, city: str = DEFAULT_
     return values.groupBy("statistic").agg(
         F.max(F.when(F.col("network") == 0, F.col("value"))).alias("observed"),
         F.avg(by_chance).alias("null_mean"), F.stddev_samp(by_chance).alias("null_sd"))
+
+
+def candidate_audit_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per funded campaign with its warning signs, so that auditors know where to look first.
+
+    Every sign is a count per recipient, and all are added up in one exchange.
+    """
+    money = "decimal(28,2)"
+    valid = inputs.valid_receipts(spark, folder, ["receipt_no", "recipient_id", "donor_id", "amount"])
+    corrected = amendments.apply_amendments(valid, read_table(spark, folder, "receipt_amendments"))
+    rejected = donation_receipt_rejects(read_table(spark, folder, "donation_receipts"))
+    passed_on = finance.pass_through_donations(spark, folder).select("via_id", "in_entry_id").distinct()
+    signs = {
+        "n_receipts": valid.select("recipient_id", "amount"),
+        "n_late": finance.late_filed_receipts(spark, folder),
+        "n_reused": finance.reused_receipt_numbers(spark, folder),
+        "n_inactive": records.receipts_status_asof(spark, folder).where("inactive"),
+        "n_passed_on": passed_on.withColumnRenamed("via_id", "recipient_id"),
+        "n_corrected": corrected.select("recipient_id"),
+        "n_rejected": rejected.select(strip(F.col("recipient_id")).alias("recipient_id")),
+        "n_unregistered": finance.unregistered_recipients(spark, folder).select("recipient_id"),
+    }
+    rows = None
+    for name, df in signs.items():
+        amount = F.col("amount") if name == "n_receipts" else F.lit(None)
+        part = df.select("recipient_id", F.lit(name).alias("sign"), amount.cast("decimal(18,2)").alias("amount"))
+        rows = part if rows is None else rows.unionByName(part)
+    counts = rows.groupBy("recipient_id").agg(
+        F.sum("amount").cast(money).alias("total_amount"),
+        *[F.count(F.when(F.col("sign") == name, 1)).alias(name) for name in signs]).where("n_receipts > 0")
+    sheet = counts.withColumns({"n_withdrawn": F.col("n_receipts") - F.col("n_corrected"),
+                                "registered": F.col("n_unregistered") == 0})
+    warnings = ["n_late", "n_reused", "n_inactive", "n_passed_on", "n_withdrawn", "n_rejected"]
+    n_signs = sum(((F.col(c) > 0).cast("int") for c in warnings), (~F.col("registered")).cast("int"))
+    return sheet.select("recipient_id", "n_receipts", "total_amount", *warnings, "registered",
+                        n_signs.alias("n_signs"))
