@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netstats.llm.licence_texts import KNOWN_LICENCES
+from netstats.operators.iterate import materialize
 
 # Spellings that licence texts use for the same word, as (written, canonical).
 EQUIVALENT = [
@@ -27,8 +28,13 @@ EQUIVALENT = [
     ("copyright owner", "copyright holder"), ("https", "http"),
 ]
 
-COPYRIGHT_LINE = (r"(?im)^[^\p{L}\n(©]*+(?:(?:copyright\s*+(?:\(c\)|©|\d)|\(c\)\s*+\d|©)[^\n]*+"
-                  r"|all\h++rights\h++reserved[^\p{L}\p{N}\n]*+(?![^\n]))")
+# A line that names a year or an owner. "Copyright" also starts lines within
+# licences, where a small letter or one of these words follows.
+NO_OWNER = "Treaty|Notices?|Holders?|Owners?|Licen[sc]es?|Laws?|Acts?|Office|Statement|Rights?|Status|Term"
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n(©]*+(?:"
+                  r"(?i:copyright[\s:,]*+(?:\(c\)|©|\[|\d)|\(c\)\s*+(?:copyright|\d)|©)[^\n]*+"
+                  rf"|Copyright:?\h++(?!(?:{NO_OWNER})\b)\p{{Lu}}[^\n]*+"
+                  r"|(?i:all\h++rights\h++reserved)[^\p{L}\p{N}\n]*+(?![^\n]))")
 
 
 def canonical(text: Column) -> Column:
@@ -68,7 +74,9 @@ def scan_licences(docs: DataFrame, licences: DataFrame) -> DataFrame:
         F.posexplode(F.concat(F.array("text_digest"), F.transform(
             F.array_distinct(F.transform(F.split("form", "\n"), lambda line: F.trim(line))),
             lambda line: F.sha2(line, 256)))).alias("at", "digest"))
-    found = units.join(licence_digests(licences), "digest", "left")
+    # The digests are written first, so that Spark knows their size and need not move the lines.
+    found = (units.join(materialize(licence_digests(licences)), "digest", "left")
+             .where((F.col("at") == 0) | F.col("licence").isNotNull()))
     return found.groupBy("doc_id", "text_digest").agg(
         F.max(F.when(F.col("at") == 0, F.col("licence"))).alias("licence"),
         F.array_sort(F.collect_set(F.when(F.col("at") > 0, F.col("licence")))).alias("notices"))
