@@ -33,8 +33,9 @@ from netstats.llm.phrase_index import PhraseIndex
 from netstats.operators.iterate import materialize
 
 LONGEST = 4  # words in a phrase
-SHARD_WORDS = 1 << 20  # words indexed at once
-SLICE_BYTES = 1 << 20  # text split into words at once
+SHARD_WORDS = 1 << 18  # words indexed at once
+SLICE_BYTES = 1 << 19  # text split into words at once
+HASH_BITS = 32  # of a word or word pair; shorter hashes move less, longer ones collide less
 FILTER_BITS = 26  # the bitmap of common hashes has two to this power of bits: 8 MB
 
 BREAK = b"\xff"  # never part of UTF-8
@@ -127,7 +128,7 @@ def _hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         words, pairs = PhraseIndex(row, 2).enumerate(2)
         found = np.concatenate([hashes[words.words[:, 0]], _pair_hash(*hashes[pairs.words].T)])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), pa.array(sign * np.concatenate([words.count, pairs.count]))],
+            [pa.array((found >> np.uint64(64 - HASH_BITS)).view(np.int64)), pa.array(sign * np.concatenate([words.count, pairs.count]))],
             ["hash", "n"])
 
 
@@ -138,7 +139,7 @@ def common_hashes(texts: DataFrame, min_count: int, bits: int = FILTER_BITS) ->
     """
     common = (texts.mapInArrow(_hashed_counts, "hash long, n long")
               .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    slot = F.shiftrightunsigned("hash", 64 - bits)
+    slot = F.shiftright("hash", HASH_BITS - bits)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
     words = (common.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow())
     bitmap = np.zeros(1 << (bits - 6), np.int64)
@@ -147,9 +148,10 @@ def common_hashes(texts: DataFrame, min_count: int, bits: int = FILTER_BITS) ->
 
 
 def count_phrases(texts: DataFrame, bitmap: np.ndarray, bits: int = FILTER_BITS) -> DataFrame:
-    """``(lang, phrase, length, n)`` per shard, for phrases whose words and pairs are in ``bitmap``.
+    """``(key, n)`` per shard, for phrases whose words and pairs are in ``bitmap``.
 
-    One more row per language and shard, with a null phrase, counts all words.
+    The key is a language, a tab and a phrase, which holds no tab itself. One more
+    row per language and shard, with an empty phrase, counts all words.
     """
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -166,22 +168,21 @@ def count_phrases(texts: DataFrame, bitmap: np.ndarray, bits: int = FILTER_BITS)
             # A phrase has no rare word, so rare words only separate phrases here.
             levels = PhraseIndex(np.where(common[row], row, 0), LONGEST).enumerate(
                 LONGEST, lambda left, right: known(_pair_hash(hashes[left], hashes[right])))
-            yield _rows(pa.array(totals, pa.string()), pa.nulls(len(totals), pa.string()), 0,
+            yield _rows(pa.array([lang + "\t" for lang in totals], pa.string()),
                         np.array(list(totals.values()), np.int64) * sign)
-            langs, names = pa.array(langs), pa.array(names, pa.binary())
-            for length, level in enumerate(levels, 1):
+            langs = pa.array([lang.encode() + b"\t" for lang in langs], pa.binary())
+            names = pa.array(names, pa.binary())
+            for level in levels:
                 words = [names.take(pa.array(column)) for column in level.words.T]
-                yield _rows(langs.take(pa.array(level.words[:, 0])),
-                            pc.binary_join_element_wise(*words, b" ").cast(pa.string()), length,
-                            level.count * sign)
+                phrase = pc.binary_join_element_wise(*words, b" ")
+                lang = langs.take(pa.array(level.words[:, 0]))
+                yield _rows(pc.binary_join_element_wise(lang, phrase, b"").cast(pa.string()), level.count * sign)
 
-    return texts.mapInArrow(run, "lang string, phrase string, length int, n long")
+    return texts.mapInArrow(run, "key string, n long")
 
 
-def _rows(langs: pa.Array, phrases: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [langs, phrases, pa.array(np.full(len(counts), length, np.int32)), pa.array(counts)],
-        ["lang", "phrase", "length", "n"])
+def _rows(keys: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([keys, pa.array(counts)], ["key", "n"])
 
 
 def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, covered: int = 80) -> DataFrame:
@@ -195,16 +196,18 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, covered:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counted = materialize(count_phrases(texts, common_hashes(texts, min_count))
-                          .groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
-                          .where((F.col("length") == 0) | (F.col("n") >= min_count)))
-    phrases = counted.where("length > 0")
-    totals = counted.where("length = 0").select("lang", "n")
+    words = F.split("phrase", " ", -1)
+    summed = count_phrases(texts, common_hashes(texts, min_count)).groupBy("key").agg(F.sum("n").alias("n"))
+    phrase = F.substring_index("key", "\t", -1)
+    counted = materialize(summed.where((F.col("n") >= min_count) | F.col("key").endswith("\t")).select(
+        F.col("key").substr(F.lit(1), F.length("key") - F.length(phrase) - 1).alias("lang"),
+        phrase.alias("phrase"), "n").withColumn("length", F.size(words)))
+    phrases = counted.where("phrase <> ''")
+    totals = counted.where("phrase = ''").select("lang", "n")
 
     # Each phrase asks for the counts of its parts. A longer phrase with most of
     # the occurrences implies one that is longer by a single word, so it is
     # enough that each phrase reports itself to the two phrases one word shorter.
-    words = F.split("phrase", " ", -1)
     cuts = F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("k")
     cut = phrases.where("length > 1").select("lang", "phrase", "length", F.col("n").alias("a"), cuts)
     k = F.col("k")
