@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 
 from netstats.operators.iterate import materialize
 
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 16384  # every vector is sent once for each block of queries
 BLOCK_VECTORS = 8192
+SCORED_QUERIES = 512  # queries of a block that are scored at once
 SEGMENTS = 2
 UNREACHED = -(1 << 62)  # for queries with fewer than k candidates: below every score
 EXACT_FLOAT = 2.0 ** 53  # integers up to here are exact in floating point
@@ -131,7 +132,8 @@ def _over_blocks(queries: DataFrame, vectors: DataFrame, n_queries: int, n_vecto
     right = vectors.withColumn("vb", block(v_blocks)).withColumn("qb", every(q_blocks))
 
     def run(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
-        return step(q, v, k)
+        return pd.concat([step(q.iloc[i:i + SCORED_QUERIES], v, k)
+                          for i in range(0, max(len(q), 1), SCORED_QUERIES)])
 
     return (left.groupBy("qb", "vb").cogroup(right.groupBy("qb", "vb"))
             .applyInPandas(run, "query_id long, vec_id long, score long"))

@@ -219,7 +219,8 @@ def test_links_find_every_pair_within_two_bits(spark):
 @pytest.mark.parametrize("size", [1, 1e12])  # the second needs whole-number products
 def test_top_k(spark, monkeypatch, size):
     monkeypatch.setattr(topk_search, "BLOCK_VECTORS", 40)
-    monkeypatch.setattr(topk_search, "BLOCK_QUERIES", 3)
+    monkeypatch.setattr(topk_search, "BLOCK_QUERIES", 6)
+    monkeypatch.setattr(topk_search, "SCORED_QUERIES", 2)
     vectors = (RNG.normal(size=(150, 6)) * size ** 0.5).round(2)
     vectors[20:60] = vectors[20]  # ties
     rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
