@@ -37,6 +37,8 @@ SHARD_WORDS = 1 << 18  # words indexed at once
 SLICE_BYTES = 1 << 19  # text split into words at once
 HASH_BITS = 32  # of a word or word pair; shorter hashes move less, longer ones collide less
 FILTER_BITS = 26  # the bitmap of common hashes has two to this power of bits: 8 MB
+RANGE_BITS = 12  # hashes are summed in two to this power of ranges
+HELD_HASHES = 1 << 21  # distinct hashes that a task gathers before it passes them on
 
 BREAK = b"\xff"  # never part of UTF-8
 _BETWEEN_WORDS = re.compile(rb"[\t-\r ]")
@@ -120,16 +122,46 @@ def _word_hashes(langs: list[str], names: list[bytes]) -> np.ndarray:
     return np.array(hashes, np.uint64)
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Integers with all their lowest bytes first: mostly small ones then compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _packed_counts(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Sorted distinct hashes and their counts, a row for each range of hashes: gaps, then counts."""
+    part = hashes >> (HASH_BITS - RANGE_BITS)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    inside = hashes & ((1 << (HASH_BITS - RANGE_BITS)) - 1)
+    spans = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(hashes)], strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part[starts].astype(np.int32)),
+         pa.array([_planes(np.diff(inside[s], prepend=0).astype(np.uint32)) for s in spans], pa.binary()),
+         pa.array([_planes(counts[s]) for s in spans], pa.binary())], ["part", "gaps", "counts"])
+
+
 def _hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(hash, n)`` for every word and word pair of each shard."""
+    """Counts of the hashes of all words and word pairs, summed over as many shards as fit."""
+    hashes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for shard, sign in _shards(batches, 2):
         row, langs, names = shard.numbered()
-        hashes = _word_hashes(langs, names)
+        of_word = _word_hashes(langs, names)
         words, pairs = PhraseIndex(row, 2).enumerate(2)
-        found = np.concatenate([hashes[words.words[:, 0]], _pair_hash(*hashes[pairs.words].T)])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((found >> np.uint64(64 - HASH_BITS)).view(np.int64)), pa.array(sign * np.concatenate([words.count, pairs.count]))],
-            ["hash", "n"])
+        found = np.concatenate([of_word[words.words[:, 0]], _pair_hash(*of_word[pairs.words].T)])
+        found = (found >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        hashes, at = np.unique(np.concatenate([hashes, found]), return_inverse=True)
+        # The sums stay far below 2^53, so they are exact as floating-point numbers.
+        counts = np.bincount(at, np.concatenate([counts, sign * words.count, sign * pairs.count]),
+                             len(hashes)).astype(np.int64)
+        if len(hashes) >= HELD_HASHES:
+            yield _packed_counts(hashes, counts)
+            hashes, counts = hashes[:0], counts[:0]
+    if len(hashes):
+        yield _packed_counts(hashes, counts)
 
 
 def common_hashes(texts: DataFrame, min_count: int, bits: int = FILTER_BITS) -> np.ndarray:
@@ -137,14 +169,24 @@ def common_hashes(texts: DataFrame, min_count: int, bits: int = FILTER_BITS) ->
 
     Its size is fixed, so it can go to every task whatever the collection's size.
     """
-    common = (texts.mapInArrow(_hashed_counts, "hash long, n long")
-              .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    slot = F.shiftright("hash", HASH_BITS - bits)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
-    words = (common.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow())
-    bitmap = np.zeros(1 << (bits - 6), np.int64)
-    bitmap[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap.view(np.uint8)
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come in the order of their ranges, so one range is summed at a time.
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for part, group in groupby(rows, key=lambda row: row[0]):
+            sums = np.zeros(1 << (HASH_BITS - RANGE_BITS), np.int64)
+            for _, gaps, counts in group:
+                sums[np.cumsum(_from_planes(gaps, np.uint32), dtype=np.int64)] += _from_planes(counts, np.int64)
+            slots = (sums >= min_count).reshape(1 << (bits - RANGE_BITS), -1).any(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([np.packbits(slots, bitorder="little").tobytes()])],
+                ["part", "bits"])
+
+    found = (texts.mapInArrow(_hashed_counts, "part int, gaps binary, counts binary")
+             .repartition("part").sortWithinPartitions("part").mapInArrow(common, "part int, bits binary"))
+    bitmap = np.zeros((1 << RANGE_BITS, 1 << (bits - RANGE_BITS - 3)), np.uint8)
+    for row in found.collect():
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.ravel()
 
 
 def count_phrases(texts: DataFrame, bitmap: np.ndarray, bits: int = FILTER_BITS) -> DataFrame:

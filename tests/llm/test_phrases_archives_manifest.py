@@ -92,6 +92,32 @@ def test_counts_stay_right_where_texts_are_cut_into_shards(monkeypatch):
     assert {k: n for k, n in found.items() if n} == expected
 
 
+def test_common_hashes_add_up_over_tasks_and_partial_sums(spark, monkeypatch):
+    rows = [("en", (f"often w{i} " * (1 + i % 3)).encode()) for i in range(300)]
+    texts = spark.createDataFrame(rows, "lang string, text binary").repartition(4)
+    bitmap = phrases.common_hashes(texts, 300)
+    assert bitmap.nbytes == 1 << (phrases.FILTER_BITS - 3)
+    slot = int(phrases._word_hashes(["", "en"], [b"", b"often"])[1]) >> (64 - phrases.FILTER_BITS)
+    assert bitmap[slot >> 3] >> (slot & 7) & 1
+    assert np.bitwise_count(bitmap).sum() == 1  # "often" alone is common
+
+    # The same sums, passed on in many small parts.
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 50)
+    monkeypatch.setattr(phrases, "HELD_HASHES", 20)
+    parts = [row for batch in phrases._hashed_counts(iter([pa.RecordBatch.from_pylist(
+        [{"lang": lang, "text": text} for lang, text in rows])])) for row in batch.to_pylist()]
+    inner = phrases.HASH_BITS - phrases.RANGE_BITS
+    sums = Counter()
+    for row in parts:
+        gaps = phrases._from_planes(row["gaps"], np.uint32)
+        for low, n in zip(np.cumsum(gaps), phrases._from_planes(row["counts"], np.int64), strict=True):
+            sums[(row["part"] << inner) + int(low)] += int(n)
+    # Each "often" is a word, each number is one, and every text has one pair fewer than words.
+    n_words = sum(len(text.split()) for _, text in rows)
+    assert sum(sums.values()) == 2 * n_words - len(rows)
+    assert max(sums.values()) == n_words // 2
+
+
 def rows_as_text(rows):
     return [(lang, text.decode()) for lang, text in rows]
 
