@@ -100,19 +100,17 @@ class PhraseIndex:
         phrase, word, count, back, ahead = self._grow(self._after, p.back, p.ahead, p.count)
         return Phrases(np.column_stack([p.words[phrase], word]), count, ahead, back)
 
-    def enumerate(self, depth: int, possible: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    def enumerate(self, depth: int, possible: Callable[[np.ndarray], np.ndarray] | None = None
                   ) -> list[Phrases]:
         """All phrases of up to ``depth`` words, by length, growing at the end and the start in turn.
 
-        Given ``possible(left, right)``, only phrases grow and are listed whose
-        adjacent words all pass it.
+        Given ``possible(words)``, only phrases grow and are listed that pass it.
         """
         levels = [self.words()]
         for length in range(2, depth + 1):
             at_end = length % 2 == 0
             longer = (self.extend_right if at_end else self.extend_left)(levels[-1])
             if possible is not None:
-                pair = longer.words[:, -2:] if at_end else longer.words[:, :2]
-                longer = longer.where(possible(pair[:, 0], pair[:, 1]))
+                longer = longer.where(possible(longer.words))
             levels.append(longer)
         return levels

@@ -3,10 +3,10 @@
 Texts are read in shards of bounded size, each with an index of its words that
 counts every phrase in it (``phrase_index``); counts are then summed across
 shards. Most phrases are rare, and listing them all would move many times the
-text. So a first pass sums only hashes of words and word pairs. Hashes common
-enough are kept in a bitmap of fixed size, and the second pass lists phrases
-whose words and pairs all appear in it. A hash that is there by chance costs
-some work but changes no result, since the second pass counts exactly.
+text. So a first pass sums only hashes of the phrases, in packed form. Hashes
+common enough are kept in a bitmap of fixed size, and the second pass lists
+phrases that appear in it. A hash that is there by chance costs some work but
+changes no result, since the second pass counts exactly.
 
 A long text may continue in the next shard. The last words of the first shard
 are then repeated in the second, and phrases within them are subtracted once.
@@ -35,10 +35,10 @@ from netstats.operators.iterate import materialize
 LONGEST = 4  # words in a phrase
 SHARD_WORDS = 1 << 18  # words indexed at once
 SLICE_BYTES = 1 << 19  # text split into words at once
-HASH_BITS = 32  # of a word or word pair; shorter hashes move less, longer ones collide less
+HASH_BITS = 32  # of a phrase; shorter hashes are summed faster, longer ones collide less
 FILTER_BITS = 26  # the bitmap of common hashes has two to this power of bits: 8 MB
 RANGE_BITS = 12  # hashes are summed in two to this power of ranges
-HELD_HASHES = 1 << 21  # distinct hashes that a task gathers before it passes them on
+HELD_HASHES = 1 << 21  # hashes that a task gathers before it sums them
 
 BREAK = b"\xff"  # never part of UTF-8
 _BETWEEN_WORDS = re.compile(rb"[\t-\r ]")
@@ -108,9 +108,13 @@ def _shards(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[tuple[Sha
         yield shard, 1
 
 
-def _pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = (left * np.uint64(0x9E3779B97F4A7C15) + right) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return mixed ^ (mixed >> np.uint64(29))
+def _phrase_hashes(of_word: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash of each row of word numbers, from the hashes of its words in their order."""
+    mixed = of_word[words[:, 0]]
+    for column in words.T[1:]:
+        mixed = (mixed * np.uint64(0x9E3779B97F4A7C15) + of_word[column]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
 
 
 def _word_hashes(langs: list[str], names: list[bytes]) -> np.ndarray:
@@ -144,28 +148,33 @@ def _packed_counts(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
          pa.array([_planes(counts[s]) for s in spans], pa.binary())], ["part", "gaps", "counts"])
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes and the sums of their counts."""
+    hashes, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    distinct, at = np.unique(hashes, return_inverse=True)
+    # The sums stay far below 2^53, so they are exact as floating-point numbers.
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
+
+
 def _hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the hashes of all words and word pairs, summed over as many shards as fit."""
-    hashes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for shard, sign in _shards(batches, 2):
+    """Counts of the hashes of all phrases, summed over as many shards as fit."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    for shard, sign in _shards(batches, LONGEST):
         row, langs, names = shard.numbered()
         of_word = _word_hashes(langs, names)
-        words, pairs = PhraseIndex(row, 2).enumerate(2)
-        found = np.concatenate([of_word[words.words[:, 0]], _pair_hash(*of_word[pairs.words].T)])
-        found = (found >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-        hashes, at = np.unique(np.concatenate([hashes, found]), return_inverse=True)
-        # The sums stay far below 2^53, so they are exact as floating-point numbers.
-        counts = np.bincount(at, np.concatenate([counts, sign * words.count, sign * pairs.count]),
-                             len(hashes)).astype(np.int64)
-        if len(hashes) >= HELD_HASHES:
-            yield _packed_counts(hashes, counts)
-            hashes, counts = hashes[:0], counts[:0]
-    if len(hashes):
-        yield _packed_counts(hashes, counts)
+        for level in PhraseIndex(row, LONGEST).enumerate(LONGEST):
+            found = _phrase_hashes(of_word, level.words) >> np.uint64(64 - HASH_BITS)
+            parts.append((found.astype(np.int64), sign * level.count))
+        if sum(len(hashes) for hashes, _ in parts) >= HELD_HASHES:
+            parts = [_summed(parts)]
+            if len(parts[0][0]) >= HELD_HASHES // 2:
+                yield _packed_counts(*parts.pop())
+    if any(len(hashes) for hashes, _ in parts):
+        yield _packed_counts(*_summed(parts))
 
 
 def common_hashes(texts: DataFrame, min_count: int, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bitmap of the words and word pairs in ``texts (lang, text)`` that occur ``min_count`` times.
+    """A bitmap of the phrases in ``texts (lang, text)`` that occur ``min_count`` times.
 
     Its size is fixed, so it can go to every task whatever the collection's size.
     """
@@ -190,7 +199,7 @@ def common_hashes(texts: DataFrame, min_count: int, bits: int = FILTER_BITS) ->
 
 
 def count_phrases(texts: DataFrame, bitmap: np.ndarray, bits: int = FILTER_BITS) -> DataFrame:
-    """``(key, n)`` per shard, for phrases whose words and pairs are in ``bitmap``.
+    """``(key, n)`` per shard, for phrases that are in ``bitmap``.
 
     The key is a language, a tab and a phrase, which holds no tab itself. One more
     row per language and shard, with an empty phrase, counts all words.
@@ -209,7 +218,7 @@ def count_phrases(texts: DataFrame, bitmap: np.ndarray, bits: int = FILTER_BITS)
             common = known(hashes)
             # A phrase has no rare word, so rare words only separate phrases here.
             levels = PhraseIndex(np.where(common[row], row, 0), LONGEST).enumerate(
-                LONGEST, lambda left, right: known(_pair_hash(hashes[left], hashes[right])))
+                LONGEST, lambda words: known(_phrase_hashes(hashes, words)))
             yield _rows(pa.array([lang + "\t" for lang in totals], pa.string()),
                         np.array(list(totals.values()), np.int64) * sign)
             langs = pa.array([lang.encode() + b"\t" for lang in langs], pa.binary())

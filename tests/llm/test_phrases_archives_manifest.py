@@ -112,9 +112,10 @@ def test_common_hashes_add_up_over_tasks_and_partial_sums(spark, monkeypatch):
         gaps = phrases._from_planes(row["gaps"], np.uint32)
         for low, n in zip(np.cumsum(gaps), phrases._from_planes(row["counts"], np.int64), strict=True):
             sums[(row["part"] << inner) + int(low)] += int(n)
-    # Each "often" is a word, each number is one, and every text has one pair fewer than words.
-    n_words = sum(len(text.split()) for _, text in rows)
-    assert sum(sums.values()) == 2 * n_words - len(rows)
+    # A text of n words has n + 1 - k phrases of k words.
+    sizes = [len(text.split()) for _, text in rows]
+    n_words = sum(sizes)
+    assert sum(sums.values()) == sum(max(n + 1 - k, 0) for n in sizes for k in range(1, 5))
     assert max(sums.values()) == n_words // 2
 
 
