@@ -1,21 +1,22 @@
 """Toxicity scores from the most similar labelled documents.
 
-A bounded, balanced sample of labelled documents serves as examples. The words
-that tell toxic from clean examples best form the vocabulary, and their
-document frequencies are counted over the whole collection. Every document is
-compared with all examples by the cosine of TF-IDF vectors over that
-vocabulary. The search is exact: examples stand in blocks of an inverted index,
-each word knows its largest weight in every block, and only blocks whose bound
-could still reach the nearest examples are read. The nearest examples vote with
+A bounded, balanced sample of labelled documents serves as examples. Every
+document is compared with all examples by the cosine of TF-IDF vectors over all
+words of the examples, with document frequencies counted over the whole
+collection. A word also weighs more the better its presence tells toxic from
+clean examples; otherwise ordinary words would drown a few insults. The search
+is exact: examples stand in blocks of an inverted index, each word knows its
+largest weight in every block where it occurs, and only blocks whose bound could
+still reach the nearest examples are read. The nearest examples vote with
 weights that fall with distance. Votes become probabilities by a logistic curve
 fitted on the examples, each judged by the others.
 
-Nulls and odd rows: a null or empty text, or one without words of the
-vocabulary, has no neighbours and gets the share of toxic labels. Labels that
-are null do not count; a document labelled twice counts as toxic if any label
-says so. Repeated rows get equal scores. Extra columns are ignored. An empty
-table gives no rows. Without examples of both kinds every score is the share of
-toxic labels, or 0 without any label.
+Nulls and odd rows: a null or empty text, or one that shares no word with the
+examples, has no neighbours and gets the share of toxic labels. Labels that are
+null do not count; a document labelled twice counts as toxic if any label says
+so. Repeated rows get equal scores. Extra columns are ignored. An empty table
+gives no rows. Without examples of both kinds every score is the share of toxic
+labels, or 0 without any label.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 N_EXAMPLES = 2048  # labelled documents used at most, half of them toxic
-N_TERMS = 512  # words in the vocabulary at most
+EXAMPLE_CHARS = 1 << 16  # labelled documents longer than this are no examples, so the index stays small
 NEIGHBOURS = 15
 BLOCK = 64  # examples in a block of the index
 SOFTENING = 0.05  # added to a distance before its inverse is a vote's weight
@@ -45,42 +46,61 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions in all ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 @dataclass
 class ExampleIndex:
-    """TF-IDF vectors of the examples as a block-max inverted index."""
+    """TF-IDF vectors of the examples as a block-max inverted index.
+
+    A term has one entry for each block that it occurs in, and an entry has one
+    posting for each example there that holds the term.
+    """
 
     terms: dict[bytes, int]
-    idf: np.ndarray
-    weights: np.ndarray  # (block, term, example in block): the postings' weights
-    ceilings: np.ndarray  # (term, block): a term's largest weight in each block
+    scale: np.ndarray  # a term's inverse document frequency times how well it tells
+    entries: np.ndarray  # (terms + 1): where each term's entries start
+    blocks: np.ndarray  # an entry's block
+    ceilings: np.ndarray  # an entry's largest weight
+    postings: np.ndarray  # (entries + 1): where each entry's postings start
+    examples: np.ndarray  # a posting's example
+    weights: np.ndarray  # a posting's weight
     toxic: np.ndarray
     ids: np.ndarray
     share: float  # of toxic labels
     curve: tuple[float, float] = field(default=(1.0, 0.0))
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and unit-length weights of a text's words in the vocabulary."""
+        """Positions and unit-length weights of a text's words among the terms."""
         counts = Counter(filter(self.terms.__contains__, words(text)))
         at = np.fromiter((self.terms[w] for w in counts), np.int64, len(counts))
-        weight = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[at]
+        weight = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.scale[at]
         return at, weight / max(np.linalg.norm(weight), 1e-12)
 
     def nearest(self, at: np.ndarray, weight: np.ndarray, skip: int = -1,
                 k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the k most similar examples, leaving out number ``skip``."""
-        bounds = weight @ self.ceilings[at]
-        order = np.argsort(-bounds, kind="stable")
-
-        def scored(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            cosines = weight @ self.weights[blocks[:, None], at[None, :]]
-            numbers = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            keep = (numbers < len(self.toxic)) & (numbers != skip) & (cosines.ravel() > 1e-9)
-            return numbers[keep], cosines.ravel()[keep]
-
-        numbers, cosines = scored(order[:2])
+        n_entries = self.entries[at + 1] - self.entries[at]
+        found, weight = _ranges(self.entries[at], n_entries), np.repeat(weight, n_entries)
+        bounds = np.bincount(self.blocks[found], self.ceilings[found] * weight, -(-len(self.ids) // BLOCK))
+
+        def scored(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            keep = wanted[self.blocks[found]]
+            n = self.postings[found[keep] + 1] - self.postings[found[keep]]
+            read = _ranges(self.postings[found[keep]], n)
+            cosines = np.bincount(self.examples[read], self.weights[read] * np.repeat(weight[keep], n),
+                                  len(self.ids))
+            numbers = np.flatnonzero(cosines > 1e-9)
+            numbers = numbers[numbers != skip]
+            return numbers, cosines[numbers]
+
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:2]] = True
+        numbers, cosines = scored(first)
         reached = np.partition(cosines, -k)[-k] if len(cosines) >= k else 0.0
-        rest = order[2:]
-        more = scored(rest[bounds[rest] >= reached - 1e-9])
+        more = scored(~first & (bounds >= reached - 1e-9))
         numbers, cosines = (np.concatenate(x) for x in zip((numbers, cosines), more, strict=True))
         best = np.lexsort((numbers, -cosines))[:k]
         return numbers[best], cosines[best]
@@ -127,13 +147,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "toxic", "term", "n"])
 
 
-def _vocabulary(found: DataFrame, n_toxic: int, n_clean: int, n_terms: int) -> list[bytes]:
-    """The words whose presence differs most between toxic and clean examples."""
-    per_class = found.groupBy("term").agg(F.sum("toxic").alias("t"), F.count(F.lit(1)).alias("n"))
-    difference = F.col("t") / max(n_toxic, 1) - (F.col("n") - F.col("t")) / max(n_clean, 1)
-    spread = F.sqrt(F.col("n") / (n_toxic + n_clean) + 1 / (n_toxic + n_clean))
-    ranked = per_class.where("n > 1").orderBy(F.desc(F.abs(difference) / spread), "term")
-    return [bytes(row["term"]) for row in ranked.limit(n_terms).select("term").collect()]
+def _telling(terms: np.ndarray, toxic: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How much the presence of each term differs between toxic and clean examples, against its spread."""
+    n, t = np.bincount(terms), np.bincount(terms, toxic)
+    return np.abs(t / n_toxic - (n - t) / n_clean) / np.sqrt((n + 1) / (n_toxic + n_clean))
 
 
 def document_frequencies(docs: DataFrame, terms: list[bytes]) -> tuple[int, np.ndarray]:
@@ -141,23 +158,22 @@ def document_frequencies(docs: DataFrame, terms: list[bytes]) -> tuple[int, np.n
     number = {t: i for i, t in enumerate(terms)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(number) + 1, np.int64)
+        seen = np.zeros(len(number) + 1, np.int64)  # the last one counts documents
         for batch in batches:
             seen[-1] += batch.num_rows
             for value in batch.column(0):
-                for term in number.keys() & set(words(value.as_py())):
-                    seen[number[term]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["i", "n"])
+                seen[[number[w] for w in set(words(value.as_py())) if w in number]] += 1
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["i", "n"])
 
     rows = docs.select("text").mapInArrow(run, "i long, n long").groupBy("i").agg(F.sum("n").alias("n"))
     counts = np.zeros(len(terms) + 1, np.int64)
-    for row in rows.collect():
-        counts[row["i"]] = row["n"]
+    totals = rows.toArrow()
+    counts[totals["i"].to_numpy()] = totals["n"].to_numpy()
     return int(counts[-1]), counts[:-1]
 
 
-def build_index(docs: DataFrame, labels: DataFrame, n_examples: int = N_EXAMPLES,
-                n_terms: int = N_TERMS) -> ExampleIndex:
+def build_index(docs: DataFrame, labels: DataFrame, n_examples: int = N_EXAMPLES) -> ExampleIndex:
     """Learn from ``labels`` ``(doc_id, toxic)``; only a bounded sample's words reach the driver."""
     known = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
@@ -169,41 +185,40 @@ def build_index(docs: DataFrame, labels: DataFrame, n_examples: int = N_EXAMPLES
     chosen = docs.sparkSession.createDataFrame(
         [(r["doc_id"], r["toxic"]) for r in sample], "doc_id long, toxic int")
     found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select("doc_id", "toxic", "text")
-             .mapInArrow(_word_counts, "doc_id long, toxic int, term binary, n long").persist())
-    n_toxic = sum(r["toxic"] for r in sample)
-    terms = _vocabulary(found, n_toxic, len(sample) - n_toxic, n_terms) if 0 < n_toxic < len(sample) else []
-    number = {t: i for i, t in enumerate(terms)}
-    wanted = docs.sparkSession.createDataFrame([(t,) for t in terms], "term binary")
-    postings = found.join(F.broadcast(wanted), "term").groupBy("doc_id", "toxic", "term") \
-        .agg(F.max("n").alias("n")).collect()
-    found.unpersist()
-    n_docs, frequency = document_frequencies(docs, terms)
-    idf = np.log((1 + n_docs) / (1 + frequency)) + 1
-
-    # Like examples stand together, so that some blocks can be passed over.
-    examples = {r["doc_id"]: r["toxic"] for r in postings}
-    vectors = np.zeros((len(examples), len(terms)), np.float32)
-    row_of = {d: i for i, d in enumerate(examples)}
-    for r in postings:
-        t = number[bytes(r["term"])]
-        vectors[row_of[r["doc_id"]], t] = (1 + np.log(r["n"])) * idf[t]
-    ids, toxic = np.array(list(examples), np.int64), np.array(list(examples.values()), np.int64)
-    if len(ids):
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        order = np.lexsort((ids, vectors.argmax(axis=1), toxic))
-        ids, toxic, vectors = ids[order], toxic[order], vectors[order]
-    n_blocks = -(-len(ids) // BLOCK)
-    padded = np.zeros((n_blocks * BLOCK, len(terms)), np.float32)
-    padded[:len(ids)] = vectors
-    weights = np.ascontiguousarray(padded.reshape(n_blocks, BLOCK, len(terms)).transpose(0, 2, 1))
-    index = ExampleIndex(number, idf, weights, weights.max(axis=2, initial=0).T.copy(), toxic, ids, share)
-    votes = []
-    for i, v in enumerate(vectors):
-        at = np.flatnonzero(v)
-        votes.append(index.vote(*index.nearest(at, v[at].astype(float), skip=i)))
-    if votes:
-        index.curve = _fit_curve(np.array(votes), toxic, share)
+             .where(F.length("text") <= EXAMPLE_CHARS).select("doc_id", "toxic", "text")
+             .mapInArrow(_word_counts, "doc_id long, toxic int, term binary, n long")
+             .groupBy("doc_id", "toxic", "term").agg(F.max("n").alias("n")).toArrow())
+    ids, first, example = np.unique(found["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    toxic = found["toxic"].to_numpy()[first].astype(np.int64)
+    if not 0 < toxic.sum() < len(toxic):
+        none, no_weight = np.zeros(0, np.int64), np.zeros(0)
+        return ExampleIndex({}, no_weight, none, none, no_weight, none, none, no_weight, none, none, share)
+    spelled = found["term"].to_pylist()
+    terms = {t: i for i, t in enumerate(sorted(set(spelled)))}
+    term = np.fromiter(map(terms.__getitem__, spelled), np.int64, len(spelled))
+    n_docs, frequency = document_frequencies(docs, list(terms))
+    scale = (np.log((1 + n_docs) / (1 + frequency)) + 1) * _telling(
+        term, toxic[example], toxic.sum(), len(toxic) - toxic.sum())
+    weight = (1 + np.log(found["n"].to_numpy())) * scale[term]
+    weight /= np.maximum(np.sqrt(np.bincount(example, weight ** 2)), 1e-12)[example]
+
+    # Examples with the same heaviest word stand together, so that some blocks can be passed over.
+    by_weight = np.lexsort((term, -weight, example))
+    heaviest = term[by_weight[np.unique(example[by_weight], return_index=True)[1]]]
+    order = np.lexsort((ids, heaviest, toxic))
+    ids, toxic, example = ids[order], toxic[order], np.argsort(order)[example]
+    by_term = np.lexsort((example, term))
+    term, example, weight = term[by_term], example[by_term], weight[by_term]
+    block = example // BLOCK
+    start = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+    index = ExampleIndex(
+        terms, scale, np.searchsorted(term[start], np.arange(len(terms) + 1)), block[start],
+        np.maximum.reduceat(weight, start), np.append(start, len(term)), example, weight, toxic, ids, share)
+
+    by_example = np.argsort(example, kind="stable")
+    each = np.split(by_example, np.cumsum(np.bincount(example))[:-1])
+    votes = [index.vote(*index.nearest(term[of], weight[of], skip=i)) for i, of in enumerate(each)]
+    index.curve = _fit_curve(np.array(votes), toxic, share)
     return index
 
 

@@ -299,8 +299,12 @@ def test_toxicity_on_held_out_documents(spark):
     held_out = range(0, 600, 5)
     assert np.mean([(scores[i] >= 0.5) == (i % 4 == 0) for i in held_out]) > 0.95
     assert scores[1000] == scores[1001] == pytest.approx(0.25, abs=0.01)
-    # The nearest examples equal those of a comparison with all examples.
-    dense = index.weights.transpose(0, 2, 1).reshape(-1, len(index.terms))[:len(index.toxic)]
+    # All words of the examples take part, and the nearest examples equal those of a comparison of whole texts.
+    assert set(index.terms) == {w for i in index.ids for w in toxicity.words(rows[i][1])}
+    dense = np.zeros((len(index.ids), len(index.terms)))
+    for number, i in enumerate(index.ids):
+        at, weight = index.vector(rows[i][1])
+        dense[number, at] = weight
     for _, text, _ in rows[:40]:
         at, weight = index.vector(text)
         cosines = dense[:, at] @ weight
