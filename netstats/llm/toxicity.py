@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 N_EXAMPLES = 2048  # labelled documents used at most, half of them toxic
 EXAMPLE_CHARS = 1 << 16  # labelled documents longer than this are no examples, so the index stays small
 NEIGHBOURS = 15
-BLOCK = 64  # examples in a block of the index
+BLOCK = 256  # examples in a block of the index
 SOFTENING = 0.05  # added to a distance before its inverse is a vote's weight
 
 # A-Z to lower case; ASCII characters other than letters and digits to spaces.
@@ -48,7 +49,9 @@ def words(text: str | None) -> list[bytes]:
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions in all ranges, one range after the other."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+    positions = np.repeat(starts - np.cumsum(lengths, dtype=np.int32) + lengths, lengths)
+    positions += np.arange(len(positions), dtype=np.int32)
+    return positions
 
 
 @dataclass
@@ -74,9 +77,11 @@ class ExampleIndex:
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Positions and unit-length weights of a text's words among the terms."""
-        counts = Counter(filter(self.terms.__contains__, words(text)))
-        at = np.fromiter((self.terms[w] for w in counts), np.int64, len(counts))
-        weight = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.scale[at]
+        counts = Counter(words(text))
+        at = np.fromiter(map(self.terms.get, counts, repeat(-1)), np.int64, len(counts))
+        known = at >= 0
+        at, n = at[known], np.fromiter(counts.values(), float, len(counts))[known]
+        weight = (1 + np.log(n)) * self.scale[at]
         return at, weight / max(np.linalg.norm(weight), 1e-12)
 
     def nearest(self, at: np.ndarray, weight: np.ndarray, skip: int = -1,
@@ -88,8 +93,9 @@ class ExampleIndex:
 
         def scored(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             keep = wanted[self.blocks[found]]
-            n = self.postings[found[keep] + 1] - self.postings[found[keep]]
-            read = _ranges(self.postings[found[keep]], n)
+            start = self.postings[found[keep]]
+            n = self.postings[found[keep] + 1] - start
+            read = _ranges(start, n)
             cosines = np.bincount(self.examples[read], self.weights[read] * np.repeat(weight[keep], n),
                                   len(self.ids))
             numbers = np.flatnonzero(cosines > 1e-9)
@@ -97,11 +103,14 @@ class ExampleIndex:
             return numbers, cosines[numbers]
 
         first = np.zeros(len(bounds), bool)
-        first[np.argsort(-bounds, kind="stable")[:2]] = True
+        first[np.argmax(bounds)] = True
         numbers, cosines = scored(first)
         reached = np.partition(cosines, -k)[-k] if len(cosines) >= k else 0.0
         more = scored(~first & (bounds >= reached - 1e-9))
         numbers, cosines = (np.concatenate(x) for x in zip((numbers, cosines), more, strict=True))
+        if len(cosines) > k:
+            near = cosines >= np.partition(cosines, -k)[-k]
+            numbers, cosines = numbers[near], cosines[near]
         best = np.lexsort((numbers, -cosines))[:k]
         return numbers[best], cosines[best]
 
@@ -158,12 +167,13 @@ def document_frequencies(docs: DataFrame, terms: list[bytes]) -> tuple[int, np.n
     number = {t: i for i, t in enumerate(terms)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(number) + 1, np.int64)  # the last one counts documents
+        seen = np.zeros(len(number) + 2, np.int64)  # the last two: documents, and words that are no terms
         for batch in batches:
-            seen[-1] += batch.num_rows
+            seen[-2] += batch.num_rows
             for value in batch.column(0):
-                seen[[number[w] for w in set(words(value.as_py())) if w in number]] += 1
-        some = np.flatnonzero(seen)
+                found = set(words(value.as_py()))
+                seen[np.fromiter(map(number.get, found, repeat(-1)), np.int64, len(found))] += 1
+        some = np.flatnonzero(seen[:-1])
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some])], ["i", "n"])
 
     rows = docs.select("text").mapInArrow(run, "i long, n long").groupBy("i").agg(F.sum("n").alias("n"))
@@ -211,9 +221,11 @@ def build_index(docs: DataFrame, labels: DataFrame, n_examples: int = N_EXAMPLES
     term, example, weight = term[by_term], example[by_term], weight[by_term]
     block = example // BLOCK
     start = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+    weight = weight.astype(np.float32)
     index = ExampleIndex(
-        terms, scale, np.searchsorted(term[start], np.arange(len(terms) + 1)), block[start],
-        np.maximum.reduceat(weight, start), np.append(start, len(term)), example, weight, toxic, ids, share)
+        terms, scale, np.searchsorted(term[start], np.arange(len(terms) + 1)).astype(np.int32),
+        block[start].astype(np.int32), np.maximum.reduceat(weight, start),
+        np.append(start, len(term)).astype(np.int32), example.astype(np.int32), weight, toxic, ids, share)
 
     by_example = np.argsort(example, kind="stable")
     each = np.split(by_example, np.cumsum(np.bincount(example))[:-1])
