@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netstats.operators.graph import Graph
-from netstats.operators.iterate import RoundStore, materialize
+from netstats.operators.iterate import RoundStore
+from netstats.operators.numbering import Numbered, number_graph, numbers_beside
 
 
-def label_propagation(g: Graph, max_iter: int = 20, store: RoundStore | None = None) -> DataFrame:
+def label_propagation(g: Graph, max_iter: int = 20, store: RoundStore | None = None,
+                      numbered: Numbered | None = None) -> DataFrame:
     """Vertex columns plus ``label``.
 
     Every vertex starts with its own id. In each synchronous round every edge
@@ -20,31 +22,29 @@ def label_propagation(g: Graph, max_iter: int = 20, store: RoundStore | None = N
     Votes are counted with two partial aggregates, so a hub's votes are
     combined on the map side.
     """
+    numbered = numbered or number_graph(g, numbers_beside(store))
     store = store or RoundStore()
-    k = g.k
     # Every directed edge sends one vote each way: list both directions once.
-    votes_to = materialize(
-        g.edges.select(*k, F.col("src").alias("voter"), F.col("dst").alias("id"))
-        .unionByName(g.edges.select(*k, F.col("dst").alias("voter"), F.col("src").alias("id"))))
+    ways = F.explode(F.array(F.struct(F.col("src").alias("voter"), F.col("dst").alias("id")),
+                             F.struct(F.col("dst").alias("voter"), F.col("src").alias("id"))))
+    votes_to = numbered.edges.select(ways.alias("w")).select("w.*")
     resumed = store.resume(g.vertices.sparkSession)
     if resumed:
         start, labels = resumed
     else:
-        start, labels = 0, g.ids().withColumn("label", F.col("id"))
+        start, labels = 0, numbered.vertices().withColumn("label", F.col("id"))
     for index in range(start + 1, max_iter + 1):
-        tally = (votes_to.join(labels.select(*k, F.col("id").alias("voter"), "label"),
-                               [*k, "voter"])
-                 .groupBy(*k, "id", "label").agg(F.count(F.lit(1)).alias("votes")))
-        best = tally.groupBy(*k, "id").agg(
+        tally = (votes_to.join(labels.select(F.col("id").alias("voter"), "label"), "voter")
+                 .groupBy("id", "label").agg(F.count(F.lit(1)).alias("votes")))
+        best = tally.groupBy("id").agg(
             F.min(F.struct((-F.col("votes")).alias("neg"), F.col("label"))).alias("b"))
-        nxt = (labels.join(best, [*k, "id"], "left")
-               .select(*k, "id", F.col("label").alias("old"),
+        nxt = (labels.join(best, "id", "left")
+               .select("id", F.col("label").alias("old"),
                        F.coalesce(F.col("b.label"), F.col("label")).alias("label")))
-        labels, changed = store.save(nxt, index, F.col("label") != F.col("old"),
-                                     [*k, "id", "label"])
+        labels, changed = store.save(nxt, index, F.col("label") != F.col("old"), ["id", "label"])
         if changed == 0:
             break
-    return g.vertices.join(labels, [*k, "id"])
+    return g.vertices.join(numbered.named(labels, "label"), [*g.k, "id"])
 
 
 def community_members(labeled: DataFrame, attr: str = "party",

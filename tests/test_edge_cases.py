@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netstats.operators import clustering, community, components, degree
+from netstats.operators.iterate import RoundStore
 from netstats.plans.summary import network_summary
 from tests.graphs import pad, plain_graph
 
@@ -83,3 +84,15 @@ def test_hub_with_many_reciprocal_spokes(spark):
     assert links == 0
     assert degree.average_degree(g).collect()[0].avg_degree == pytest.approx(
         2 * spokes / (spokes + 1))
+
+
+def test_components_of_a_deep_network_take_few_rounds(spark, monkeypatch):
+    # Twelve pairs that give to each other, each also giving to the next pair.
+    pairs = [(2 * i + 1, 2 * i + 2) for i in range(12)]
+    edges = [e for a, b in pairs for e in ((a, b), (b, a))] + [(b, b + 1) for _, b in pairs[:-1]]
+    g = plain_graph(spark, 24, edges)
+    rounds, save = [], RoundStore.save
+    monkeypatch.setattr(RoundStore, "save", lambda self, *a, **kw: rounds.append(1) or save(self, *a, **kw))
+    found = {r["id"]: r["component"] for r in components.strong_components(g).collect()}
+    assert found == {pad(v): pad(a) for a, b in pairs for v in (a, b)}
+    assert len(rounds) <= 10
