@@ -3,7 +3,8 @@
 Each round, the vertices whose distance has just improved offer their
 successors a route through them. A vertex whose distance improves again later
 is opened again, so the result is exact whatever the lengths, after as many
-rounds as the longest of these routes has edges.
+rounds as the longest of these routes has edges. Edges from those whom nobody
+leads to are on no route, except the source's own, so the rounds leave them out.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ def shortest_routes(edges: DataFrame, source: str | None, store: RoundStore | No
     Lengths are positive. ``previous_id`` is the vertex before ``id`` on a shortest route.
     """
     store = store or RoundStore()
-    edges = materialize(edges.select("src", "dst", "length"))
     spark = edges.sparkSession
+    onward = edges.select(F.col("dst").alias("src")).unionByName(spark.createDataFrame([(source,)], "src string"))
+    edges = materialize(edges.join(onward.distinct(), "src", "left_semi").where(F.col("dst") != F.lit(source))
+                        .select("src", "dst", "length"))
     state = spark.createDataFrame([(source, 0.0, None, True)] if source is not None else [],
                                   "id string, distance double, previous_id string, open boolean")
     index, n_open = 0, 1
