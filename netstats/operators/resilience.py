@@ -9,6 +9,7 @@ from netstats.operators.components import weak_components
 from netstats.operators.degree import neighbor_counts
 from netstats.operators.graph import Graph
 from netstats.operators.iterate import materialize
+from netstats.operators.numbering import number_graph
 
 REMOVALS = (0, 1, 10, 100, 1000)
 
@@ -17,8 +18,10 @@ def hub_removal(g: Graph, removals: tuple[int, ...] = REMOVALS) -> DataFrame:
     """``(removed, n_components, largest_size, largest_pct)`` per number of removed vertices.
 
     Vertices go in descending order of their number of neighbours, ties by id.
-    The reduced networks become one keyed graph, so all are searched at once.
+    The reduced networks become one keyed graph, so all are searched at once. It
+    repeats most vertices and edges, so short numbers, in the order of ids, replace ids first.
     """
+    g = number_graph(g).graph()
     spark = g.vertices.sparkSession
     n = g.vertices.count()
     levels = [r for r in removals if r <= n]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from netstats.operators import routes
-from netstats.operators.iterate import materialize
+from graphs import pad, plain_graph
+
+from netstats.operators import components, routes
+from netstats.operators.iterate import materialize, materialize_counting
 
 
 def test_routes_leave_out_edges_of_givers_that_nobody_leads_to(spark, monkeypatch):
@@ -14,3 +16,18 @@ def test_routes_leave_out_edges_of_givers_that_nobody_leads_to(spark, monkeypatc
     found = {r.id: (r.distance, r.previous_id) for r in routes.shortest_routes(table, "a").collect()}
     assert found == {"b": (1.0, "a"), "c": (2.0, "b")}
     assert read[0].count() == 2
+
+
+def test_weak_components_keep_only_links_between_groups(spark, monkeypatch):
+    left = []
+
+    def counted(*args):
+        found = materialize_counting(*args)
+        left.append(found[1])
+        return found
+
+    monkeypatch.setattr(components, "materialize_counting", counted)
+    g = plain_graph(spark, 70, [(i, i + 1) for i in range(1, 64)] + [(66, 65), (66, 67)])
+    found = {r.id: r.component for r in components.weak_components(g).collect()}
+    assert found == {pad(i): pad(1 if i <= 64 else 65 if i <= 67 else i) for i in range(1, 71)}
+    assert left[0] < 32 and left[-1] == 0
