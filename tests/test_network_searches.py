@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from graphs import pad, plain_graph
 
-from netstats.operators import components, routes
+from netstats.operators import components, paths, routes
 from netstats.operators.iterate import materialize, materialize_counting
 
 
@@ -31,3 +31,13 @@ def test_weak_components_keep_only_links_between_groups(spark, monkeypatch):
     found = {r.id: r.component for r in components.weak_components(g).collect()}
     assert found == {pad(i): pad(1 if i <= 64 else 65 if i <= 67 else i) for i in range(1, 71)}
     assert left[0] < 32 and left[-1] == 0
+
+
+def test_path_lengths_leave_out_vertices_with_a_single_way_out(spark, monkeypatch):
+    searches, search = [], paths.landmark_search
+    monkeypatch.setattr(paths, "landmark_search", lambda *a, **kw: searches.append(search(*a, **kw)) or searches[-1])
+    # Twenty givers to vertex 1, which gives to 2, and 2 to 3.
+    g = plain_graph(spark, 23, [(i, 1) for i in range(4, 24)] + [(1, 2), (2, 3)])
+    row = paths.exact_path_stats(g).first()
+    assert (row.n_pairs, row.avg_path_length, row.diameter) == (63, (20 * 6 + 4) / 63, 3)
+    assert searches[0].state.count() <= 3 * searches[0].state.select("block").distinct().count()
