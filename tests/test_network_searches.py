@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from graphs import pad, plain_graph
 
-from netstats.operators import components, paths, routes
+from netstats.operators import components, paths, reach, routes
 from netstats.operators.iterate import materialize, materialize_counting
 
 
@@ -41,3 +41,17 @@ def test_path_lengths_leave_out_vertices_with_a_single_way_out(spark, monkeypatc
     row = paths.exact_path_stats(g).first()
     assert (row.n_pairs, row.avg_path_length, row.diameter) == (63, (20 * 6 + 4) / 63, 3)
     assert searches[0].state.count() <= 3 * searches[0].state.select("block").distinct().count()
+
+
+def test_reach_keeps_sketches_only_for_those_who_reach_few(spark, monkeypatch):
+    sketched, sketch = [], reach._sketched
+    monkeypatch.setattr(reach, "SAMPLE", 128)
+    monkeypatch.setattr(reach, "_sketched", lambda edges, store: sketched.append(edges.count()) or sketch(edges, store))
+    # A hub and 300 others give to each other, one more gives to the hub, and x gives to y, who gives to z.
+    edges = [e for i in range(300) for e in (("hub", f"m{i}"), (f"m{i}", "hub"))]
+    table = spark.createDataFrame([*edges, ("giver", "hub"), ("x", "y"), ("y", "z")], "src string, dst string")
+    found = {r.id: (r.n_reached, r.closeness) for r in reach.reach(table).collect()}
+    assert sketched == [2] and len(found) == 305
+    expected = {"hub": (300, 300), "m7": (300, 150.5), "giver": (301, 151), "x": (2, 1.5), "y": (1, 1), "z": (0, 0)}
+    for who, values in expected.items():
+        assert all(abs(a - b) <= 0.1 * b for a, b in zip(found[who], values, strict=True)), who
