@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from graphs import pad, plain_graph
 
-from netstats.operators import components, paths, reach, routes
-from netstats.operators.iterate import materialize, materialize_counting
+from netstats.operators import components, core, paths, reach, routes
+from netstats.operators.iterate import RoundStore, materialize, materialize_counting
+
+
+def count_rounds(monkeypatch):
+    rounds, save = [], RoundStore.save
+    monkeypatch.setattr(RoundStore, "save", lambda self, df, index, *a: rounds.append(index) or save(self, df, index, *a))
+    return rounds
 
 
 def test_routes_leave_out_edges_of_givers_that_nobody_leads_to(spark, monkeypatch):
@@ -55,3 +61,13 @@ def test_reach_keeps_sketches_only_for_those_who_reach_few(spark, monkeypatch):
     expected = {"hub": (300, 300), "m7": (300, 150.5), "giver": (301, 151), "x": (2, 1.5), "y": (1, 1), "z": (0, 0)}
     for who, values in expected.items():
         assert all(abs(a - b) <= 0.1 * b for a, b in zip(found[who], values, strict=True)), who
+
+
+def test_core_numbers_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    rounds = count_rounds(monkeypatch)
+    # A chain of forty that ends in a triangle.
+    edges = [(i, i + 1) for i in range(1, 40)] + [(40, 41), (41, 42), (42, 40)]
+    table = spark.createDataFrame([(pad(a), pad(b)) for a, b in edges], "src string, dst string")
+    found = {r.id: r.core for r in core.core_numbers(table).collect()}
+    assert found == {pad(i): 2 if i >= 40 else 1 for i in range(1, 43)}
+    assert max(rounds) <= 8
