@@ -10,6 +10,9 @@ from netstats.operators.iterate import RoundStore
 from netstats.operators.numbering import Numbered, number_graph, numbers_beside
 
 
+STEPS = 5  # rounds of voting whose labels are written together
+
+
 def label_propagation(g: Graph, max_iter: int = 20, store: RoundStore | None = None,
                       numbered: Numbered | None = None) -> DataFrame:
     """Vertex columns plus ``label``.
@@ -19,8 +22,8 @@ def label_propagation(g: Graph, max_iter: int = 20, store: RoundStore | None = N
     votes twice and a vertex never votes for itself. A vertex with votes takes
     the most frequent label, ties to the smallest; one without keeps its own.
     Exactly ``max_iter`` rounds run, fewer only when a round changes nothing.
-    Votes are counted with two partial aggregates, so a hub's votes are
-    combined on the map side.
+    Several rounds are written as one, so the edges are sent once for all of
+    them, and each vote is sent once: straight to the vertex that counts it.
     """
     numbered = numbered or number_graph(g, numbers_beside(store))
     store = store or RoundStore()
@@ -28,22 +31,27 @@ def label_propagation(g: Graph, max_iter: int = 20, store: RoundStore | None = N
     ways = F.explode(F.array(F.struct(F.col("src").alias("voter"), F.col("dst").alias("id")),
                              F.struct(F.col("dst").alias("voter"), F.col("src").alias("id"))))
     votes_to = numbered.edges.select(ways.alias("w")).select("w.*")
-    resumed = store.resume(g.vertices.sparkSession)
-    if resumed:
-        start, labels = resumed
-    else:
-        start, labels = 0, numbered.vertices().withColumn("label", F.col("id"))
-    for index in range(start + 1, max_iter + 1):
+
+    def vote(labels: DataFrame) -> DataFrame:
         tally = (votes_to.join(labels.select(F.col("id").alias("voter"), "label"), "voter")
+                 .select("id", "label").repartition("id")
                  .groupBy("id", "label").agg(F.count(F.lit(1)).alias("votes")))
-        best = tally.groupBy("id").agg(
-            F.min(F.struct((-F.col("votes")).alias("neg"), F.col("label"))).alias("b"))
-        nxt = (labels.join(best, "id", "left")
-               .select("id", F.col("label").alias("old"),
-                       F.coalesce(F.col("b.label"), F.col("label")).alias("label")))
+        return (tally.groupBy("id").agg(F.min(F.struct((-F.col("votes")).alias("neg"), F.col("label"))).alias("b"))
+                .select("id", F.col("b.label").alias("label")))
+
+    # Whoever has an edge gets votes in every round, and the others never do.
+    index, labels = store.resume(g.vertices.sparkSession) or (
+        0, numbered.vertices().withColumn("label", F.col("id")))
+    changed = 1
+    while changed and index < max_iter:
+        steps = min(STEPS, max_iter - index)
+        index += steps
+        for _ in range(steps - 1):
+            labels = vote(labels)
+        nxt = vote(labels).join(labels.withColumnRenamed("label", "old"), "id")
         labels, changed = store.save(nxt, index, F.col("label") != F.col("old"), ["id", "label"])
-        if changed == 0:
-            break
+    labels = (numbered.vertices().join(labels, "id", "left")
+              .select("id", F.coalesce("label", "id").alias("label")))
     return g.vertices.join(numbered.named(labels, "label"), [*g.k, "id"])
 
 

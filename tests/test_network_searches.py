@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from graphs import pad, plain_graph
 
-from netstats.operators import components, core, paths, reach, routes
+from netstats.operators import community, components, core, paths, reach, routes
 from netstats.operators.iterate import RoundStore, materialize, materialize_counting
 
 
@@ -71,3 +71,11 @@ def test_core_numbers_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     found = {r.id: r.core for r in core.core_numbers(table).collect()}
     assert found == {pad(i): 2 if i >= 40 else 1 for i in range(1, 43)}
     assert max(rounds) <= 8
+
+
+def test_several_rounds_of_votes_are_written_as_one(spark, monkeypatch):
+    g = plain_graph(spark, 3, [(1, 2)])  # these two swap labels for ever, and 3 gets no vote
+    rounds = count_rounds(monkeypatch)
+    found = {r.id: r.label for r in community.label_propagation(g, 7).collect()}
+    assert found == {pad(1): pad(2), pad(2): pad(1), pad(3): pad(3)}
+    assert [i for i in rounds if i] == [5, 7]
