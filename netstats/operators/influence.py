@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netstats.operators.graph import Graph
 from netstats.operators.iterate import RoundStore, materialize
+from netstats.operators.numbering import number_graph
 
 SETTLED = 1e-8  # relative change in a written round below which a value counts as settled
 STEPS = 8  # steps of the iteration in one written round
@@ -20,7 +22,9 @@ def influence(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     iterated here from below and scaled at the end. Only vertices that receive
     something change, so the loop leaves all others out.
     """
-    pairs = edges.select("src", "dst")
+    edges = materialize(edges.select("src", "dst"))
+    numbered = number_graph(Graph(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), edges))
+    pairs = numbered.edges
     share = pairs.groupBy("src").agg((damping / F.count(F.lit(1))).alias("share"))
     arcs = materialize(pairs.join(share, "src"))
     receivers = arcs.select(F.col("dst").alias("src")).distinct()
@@ -48,4 +52,4 @@ def influence(edges: DataFrame, damping: float = 0.85) -> DataFrame:
               .join(receivers.withColumnRenamed("src", "id"), "id", "left_anti"))
     values = state.unionByName(givers.withColumn("x", F.lit(1.0)))
     total = values.agg(F.sum("x").alias("total"))
-    return values.crossJoin(total).select("id", (F.col("x") / F.col("total")).alias("influence"))
+    return numbered.named(values.crossJoin(total).select("id", (F.col("x") / F.col("total")).alias("influence")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from graphs import pad, plain_graph
 
-from netstats.operators import community, components, core, paths, reach, routes
+from netstats.operators import community, components, core, influence, paths, reach, routes
 from netstats.operators.iterate import RoundStore, materialize, materialize_counting
 
 
@@ -79,3 +79,12 @@ def test_several_rounds_of_votes_are_written_as_one(spark, monkeypatch):
     found = {r.id: r.label for r in community.label_propagation(g, 7).collect()}
     assert found == {pad(1): pad(2), pad(2): pad(1), pad(3): pad(3)}
     assert [i for i in rounds if i] == [5, 7]
+
+
+def test_influence_goes_round_between_numbers(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(influence, "materialize", lambda df: read.append(dict(df.dtypes)) or materialize(df))
+    table = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    found = {r.id: r.influence for r in influence.influence(table).collect()}
+    assert abs(sum(found.values()) - 1) < 1e-9 and found["a"] > found["b"] > found["c"]
+    assert len(read) > 1 and all("string" not in columns.values() for columns in read[1:])
