@@ -2,8 +2,10 @@
 
 Only people who both give and receive can be on a circle, which leaves out
 one-sided givers such as a party committee, however many gifts they make. The
-rest are joined into paths of two and three gifts, and a circle is two such
-paths with the same ends, so no path longer than half a circle is ever built.
+rest are ranked by how many gifts they take part in. A circle is two paths that
+leave and reach its highest member and meet halfway, and both only run through
+lower ones. So the busiest people end paths but are never in the middle of one,
+where each of their gifts in would meet each of their gifts out.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netstats.operators.iterate import materialize
+from netstats.operators.numbering import number_rows, replace_ends
 
 TRIMS = 3  # each leaves out people whose only givers or recipients were left out before
 
@@ -25,26 +28,48 @@ def _mutual(gifts: DataFrame) -> DataFrame:
     return gifts.join(givers, "taker", "left_semi").join(takers, "giver", "left_semi")
 
 
-def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
-    """Paths of ``first`` that ``then`` continues, later or on the same day, to people not yet on them."""
-    after = then.select(*[F.col(c).alias(f"_{c}") for c in then.columns])
-    return (first.join(after, (F.col("taker") == F.col("_giver")) & (F.col("last_date") <= F.col("_first_date")))
-            .where(~F.arrays_overlap("people", "_people") & ~F.array_contains("people", F.col("_taker")))
-            .select("giver", F.col("_taker").alias("taker"), F.concat("people", "_people").alias("people"),
-                    F.concat("entry_ids", "_entry_ids").alias("entry_ids"), "first_date",
-                    F.col("_last_date").alias("last_date"),
-                    F.least("min_amount", "_min_amount").alias("min_amount")))
+def _ranked(gifts: DataFrame) -> DataFrame:
+    """``(src, dst, gift)``: each gift between people's numbers, which rise with their gifts."""
+    busy = (gifts.select(F.explode(F.array("giver", "taker")).alias("id"))
+            .groupBy("id").agg(F.count(F.lit(1)).alias("n")).select("n", "id"))
+    gift = F.struct("entry_id", F.col("giver").alias("person"), "donation_date", "amount")
+    return materialize(replace_ends(gifts.select(F.col("giver").alias("src"), F.col("taker").alias("dst"),
+                                                 gift.alias("gift")), number_rows(busy), []))
+
+
+def _paths(steps: DataFrame, near: str, far: str, length: int) -> list[DataFrame]:
+    """``(top, end, others, gifts)``: paths of 1 to ``length`` gifts between ``top`` and lower people.
+
+    They lead from ``top`` to ``end`` if ``near`` is ``src``, and the other way if it is ``dst``.
+    """
+    paths = [steps.where(F.col(near) > F.col(far)).select(
+        F.col(near).alias("top"), F.col(far).alias("end"), F.array(far).alias("others"),
+        F.array("gift").alias("gifts"))]
+    for _ in range(length - 1):
+        longer = paths[-1].join(steps, (F.col("end") == F.col(near)) & (F.col(far) < F.col("top")))
+        gifts = ("gifts", F.array("gift")) if near == "src" else (F.array("gift"), "gifts")
+        paths.append(materialize(longer.where(~F.array_contains("others", F.col(far))).select(
+            "top", F.col(far).alias("end"), F.concat("others", F.array(far)).alias("others"),
+            F.concat(*gifts).alias("gifts"))))
+    return paths
 
 
 def _close(there: DataFrame, back: DataFrame) -> DataFrame:
-    """Circles that go one path and return by another."""
-    b = back.select(*[F.col(c).alias(f"_{c}") for c in back.columns])
-    meets = (F.col("taker") == F.col("_giver")) & (F.col("giver") == F.col("_taker"))
-    return (there.join(b, meets & (F.col("last_date") <= F.col("_first_date")))
-            .where(~F.arrays_overlap("people", "_people"))
-            .select(F.concat("entry_ids", "_entry_ids").alias("entry_ids"),
-                    F.concat("people", "_people").alias("people"), "first_date",
-                    F.col("_last_date").alias("last_date"), F.least("min_amount", "_min_amount").alias("min_amount")))
+    """``(gifts)`` of the circles that leave their highest member one way and return another."""
+    b = back.select("top", "end", F.col("others").alias("_others"), F.col("gifts").alias("_gifts"))
+    return (there.join(b, ["top", "end"]).where(F.size(F.array_intersect("others", "_others")) == 1)
+            .select(F.concat("gifts", "_gifts").alias("gifts")))
+
+
+def _in_date_order(circles: DataFrame) -> DataFrame:
+    """Circles turned so that no gift is dated before the one before it; others are left out."""
+    places = "sequence(0, size(gifts) - 1)"
+    before = "gifts[(i + size(gifts) - 1) % size(gifts)]"
+    earlier = f"filter({places}, i -> gifts[i].donation_date < {before}.donation_date)"
+    smallest = f"filter({places}, i -> gifts[i].entry_id = array_min(gifts.entry_id))"
+    return (circles.withColumn("starts", F.expr(earlier)).where("size(starts) < 2")
+            .select("gifts", F.explode(F.expr(f"IF(size(starts) = 1, starts, {smallest})")).alias("start"))
+            .selectExpr("concat(slice(gifts, start + 1, size(gifts)), slice(gifts, 1, start)) AS gifts"))
 
 
 def money_circles(receipts: DataFrame, max_people: int = 5) -> DataFrame:
@@ -62,15 +87,13 @@ def money_circles(receipts: DataFrame, max_people: int = 5) -> DataFrame:
         "amount")
     for _ in range(TRIMS):
         gifts = materialize(_mutual(gifts))
-    single = gifts.select("giver", "taker", F.array("giver").alias("people"), F.array("entry_id").alias("entry_ids"),
-                          F.col("donation_date").alias("first_date"), F.col("donation_date").alias("last_date"),
-                          F.col("amount").alias("min_amount"))
-    paths = {1: single}
-    for length in range(2, (max_people + 1) // 2 + 1):
-        paths[length] = materialize(_follow(paths[length - 1], single))
-    circles = reduce(DataFrame.unionByName, [_close(paths[(n + 1) // 2], paths[n // 2])
+    steps = _ranked(gifts)
+    there = _paths(steps, "src", "dst", (max_people + 1) // 2)
+    back = _paths(steps, "dst", "src", max_people // 2)
+    circles = reduce(DataFrame.unionByName, [_close(there[(n + 1) // 2 - 1], back[n // 2 - 1])
                                              for n in range(3, max_people + 1)])
-    one_day = F.col("first_date") == F.col("last_date")
-    return (circles.where(~one_day | (F.col("entry_ids")[0] == F.array_min("entry_ids")))
-            .select("entry_ids", "people", F.size("people").alias("n_people"), "first_date", "last_date",
-                    "min_amount"))
+    return _in_date_order(circles).select(
+        F.col("gifts.entry_id").alias("entry_ids"), F.col("gifts.person").alias("people"),
+        F.size("gifts").alias("n_people"), F.col("gifts")[0]["donation_date"].alias("first_date"),
+        F.element_at("gifts", -1)["donation_date"].alias("last_date"),
+        F.array_min("gifts.amount").alias("min_amount"))

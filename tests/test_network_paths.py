@@ -9,9 +9,11 @@ from decimal import Decimal
 
 import pytest
 
+from netstats.operators import circles
 from netstats.operators.brokers import betweenness, sampled_betweenness
 from netstats.operators.circles import money_circles
 from netstats.operators.core import core_numbers
+from netstats.operators.iterate import materialize
 from netstats.operators.paths import exact_path_stats
 from netstats.operators.patterns import PATTERNS, three_vertex_patterns
 from netstats.operators.reach import reach
@@ -146,6 +148,24 @@ def test_money_circles(spark, max_people):
     assert money_circles(table.limit(0), max_people).collect() == []
 
 
+def test_money_circles_do_not_multiply_the_gifts_of_busy_people(spark, monkeypatch):
+    day = datetime.date(2016, 9, 1)
+    gifts = [(i, *((f"p{i // 2}", "hub") if i % 2 else ("hub", f"p{i // 2}")), day, Decimal(5)) for i in range(400)]
+    gifts += [(400, "p0", "p1", day, Decimal(5))]
+    table = spark.createDataFrame(gifts, "entry_id long, donor_id string, recipient_id string, "
+                                         "donation_date date, amount decimal(18,2)")
+    sizes = []
+
+    def counted(df):
+        saved = materialize(df)
+        sizes.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(circles, "materialize", counted)
+    assert [r.people for r in money_circles(table).collect()] == [["hub", "p0", "p1"]]
+    assert max(sizes) <= len(gifts)  # the hub's gifts in, each followed by one out, would be 40,000 paths
+
+
 @pytest.mark.parametrize("edges", [random_edges(2, 40, 200), [(1, 2), (2, 1), (2, 3)],
                                    [(1, i) for i in range(2, 60)] + [(2, 3), (3, 4), (4, 2)]])
 def test_core_numbers_equal_peeling(spark, edges):
