@@ -4,6 +4,8 @@ import glob
 import os
 import tempfile
 
+import pytest
+
 from netstats.plans import inputs, reports
 from netstats.sources.saved_tables import newest_complete
 from tests.reference import rows_of_spark
@@ -42,3 +44,19 @@ def test_a_second_city_in_the_same_folder_gets_its_own_results(spark, data_root)
         fresh = rows_of_spark(reports.city_community_report(spark, folder, city, max_iter=3))
         assert rows_of_spark(reports.city_community_report(
             spark, folder, city, max_iter=3, output=shared)) == fresh
+
+
+@pytest.mark.parametrize("job", [reports.city_network_report, reports.city_network_export])
+def test_a_network_is_built_from_sources_that_were_parsed_once(spark, data_root, monkeypatch, job):
+    class Built(Exception):
+        pass
+
+    def stop(seeds, merged, *args, **kwargs):
+        raise Built(*seeds.inputFiles(), *merged.inputFiles())
+
+    for module in (inputs, reports):
+        monkeypatch.setattr(module, "clean_graph", stop)
+    with pytest.raises(Built) as built:
+        job(spark, os.path.join(data_root, "sf0.001"))
+    assert built.value.args  # each join with the raw tables would parse them again
+    assert not [f for f in built.value.args if "donation_receipts" in f or "candidacy_lines" in f]
