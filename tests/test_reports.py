@@ -46,7 +46,8 @@ def test_a_second_city_in_the_same_folder_gets_its_own_results(spark, data_root)
             spark, folder, city, max_iter=3, output=shared)) == fresh
 
 
-@pytest.mark.parametrize("job", [reports.city_network_report, reports.city_network_export])
+@pytest.mark.parametrize("job", [reports.city_network_report, reports.city_network_export,
+                                 reports.amended_city_network_summary])
 def test_a_network_is_built_from_sources_that_were_parsed_once(spark, data_root, monkeypatch, job):
     class Built(Exception):
         pass
